@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendwise.functions.keys import ENTITY_CLASSES, key_rest, member_text
+from blendwise.functions.prefix import longest_prefix, rest_after
 from blendwise.runtime import check_small, collect_small
 
 # Quarantine reasons for dump rows that cannot be used.
@@ -88,21 +89,13 @@ def attribute_entries(entries: DataFrame, models: DataFrame) -> DataFrame:
     ``CASE`` expression, longest first, so attribution is a pure projection:
     no join and no shuffle, and it stays inside whole-stage code generation.
     """
-    rows = collect_small(zset_model_prefixes(models).select("model_id", "prefix", "entity_class"),
-                         "model prefixes")
-    rows = sorted(rows, key=lambda r: (-len(r["prefix"]), r["model_id"]))
-    key = F.col("key")
-    model = F.lit(None).cast("int")
-    plen = F.lit(None).cast("int")
-    klass = F.lit(None).cast("string")
-    for r in reversed(rows):
-        hit = key.startswith(F.lit(r["prefix"])) & (F.length(key) > len(r["prefix"]))
-        model = F.when(hit, F.lit(r["model_id"])).otherwise(model)
-        plen = F.when(hit, F.lit(len(r["prefix"]))).otherwise(plen)
-        klass = F.when(hit, F.lit(r["entity_class"])).otherwise(klass)
-    return (entries.withColumn("model_id", model)
-            .withColumn("seed_id", F.when(plen.isNotNull(), F.substring(key, plen + 1, 2147483647)))
-            .withColumn("entity_class", klass))
+    rows = collect_small(zset_model_prefixes(models), "model prefixes")
+    rows = sorted(rows, key=lambda r: r["model_id"])
+    cols = longest_prefix(F.col("key"), [(r["prefix"], r.asDict()) for r in rows],
+                          {"model_id": "int", "entity_class": "string"})
+    return (entries.withColumn("model_id", cols["model_id"])
+            .withColumn("seed_id", rest_after(F.col("key"), cols["prefix_length"]))
+            .withColumn("entity_class", cols["entity_class"]))
 
 
 def ingest_scores(entries: DataFrame, models: DataFrame) -> tuple[DataFrame, DataFrame]:
