@@ -125,3 +125,58 @@ __all__ = [
     "strategy_resolve", "config_validation", "catalog_load", "catalog_quality_report",
     "score_dump_ingest", "score_quality_report", "rejected_product_names",
 ]
+
+
+# -- reports on blended and served lists --------------------------------------
+
+def product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid product: catalog coverage, list lengths and capped seeds."""
+    from blendwise.operators.reports import coverage
+    return coverage(blend_inputs(spark, tables_dir))
+
+
+def served_pair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid product: self-recommendations and uncataloged candidates served."""
+    from blendwise.operators.reports import served_pair_audit as audit
+    return audit(blend_inputs(spark, tables_dir))
+
+
+def top_recommended_candidates(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Per product, the candidates in the most served lists."""
+    from blendwise.operators.reports import top_candidates
+    return top_candidates(blend_inputs(spark, tables_dir), n).select(
+        "product", "candidate_id", "lists", F.col("rank").cast("int"))
+
+
+def cold_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog ids that get no served list, with the reason."""
+    from blendwise.operators.reports import cold_seeds as cold
+    return cold(blend_inputs(spark, tables_dir))
+
+
+def model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared pairs between each two counting models of a product."""
+    from blendwise.operators.reports import model_agreement as agreement
+    return agreement(blend_inputs(spark, tables_dir)).select(
+        "product", "m1", "m2", "pairs_1", "pairs_2", "shared", "jaccard")
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of served scores per product."""
+    from blendwise.operators.reports import score_quantiles
+    return score_quantiles(blend_all_products(spark, tables_dir))
+
+
+def arm_list_overlap(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Mean top-``k`` overlap of two experiment arms' served lists."""
+    from blendwise.operators.experiments import arm_rows
+    from blendwise.operators.reports import arm_overlap
+    cfg = Config.from_tables(Tables(spark, tables_dir))
+    arms = arm_rows(cfg)
+    pairs = [(a[0], a[1], b[1], a[2], b[2]) for a in arms for b in arms
+             if a[0] == b[0] and a[1] < b[1] and a[2] != b[2]]
+    arm_pairs = spark.createDataFrame(
+        pairs, "experiment string, arm_a int, arm_b int, product_a string, product_b string")
+    products = sorted({p for r in pairs for p in r[3:]})
+    served = B.blend_products(blend_inputs(spark, tables_dir, products, cfg), k)
+    return arm_overlap(served, arm_pairs, k)
