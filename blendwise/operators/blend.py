@@ -54,6 +54,7 @@ class BlendInputs:
     terms: list[tuple]       # STRATEGY_SCHEMA rows
     catalog: DataFrame       # entity_class, seed_id (distinct, non-empty)
     entries: DataFrame       # key, member, score
+    seeds: DataFrame | None = None   # optional (product, seed_id) to restrict to
 
     @classmethod
     def build(cls, cfg: Config, catalog_lines: DataFrame, entries: DataFrame,
@@ -96,7 +97,10 @@ def weighted_entries(inputs: BlendInputs) -> DataFrame:
         "total_weight",
         (F.col("weight") * F.col("score")).alias("wscore"),
         F.col("score").alias("model_score"), "weight")
-    return rows.join(inputs.catalog, ["entity_class", "seed_id"], "left_semi")
+    rows = rows.join(inputs.catalog, ["entity_class", "seed_id"], "left_semi")
+    if inputs.seeds is not None:
+        rows = rows.join(inputs.seeds.select("product", "seed_id"), ["product", "seed_id"], "left_semi")
+    return rows
 
 
 def counting_model_ids(inputs: BlendInputs) -> list[int]:

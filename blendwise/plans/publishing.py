@@ -261,3 +261,53 @@ def batch_lookup(spark: SparkSession, tables_dir: str, experiment: str = "simila
     keys = (t.rec_requests.where(F.col("experiment") == experiment)
             .select(F.concat(F.lit(prefix), F.col("seed_id")).alias("key")).distinct())
     return S.lookup_lists(keys, t.serving_state, as_of)
+
+
+# -- live key-value store -----------------------------------------------------
+
+def store_keys(inputs: B.BlendInputs) -> DataFrame:
+    """The store keys a blend needs: ``input_prefix + seed`` for every counting
+    model and catalog seed of its products' classes, each model and seed once
+    even when several products share the model.  Columns: key, model_id, seed_id.
+
+    The catalog is joined to the (broadcast) counting terms on entity class.
+    """
+    terms = B.counting_terms(inputs).select("entity_class", "model_id", "input_prefix").distinct()
+    return (inputs.catalog.join(F.broadcast(terms), "entity_class")
+            .select(F.concat("input_prefix", "seed_id").alias("key"), "model_id", "seed_id")
+            .distinct())
+
+
+def fetch_model_scores(inputs: B.BlendInputs, client_factory, batch_size: int = 500) -> DataFrame:
+    """Every list a blend needs, read from a live store on the executors.
+
+    Columns: model_id, seed_id, candidate_id, score (null and NaN scores are
+    passed through; the blend drops them).
+    """
+    from blendwise.sources.store import fetch_lists
+    fetched = fetch_lists(store_keys(inputs), client_factory, batch_size)
+    return fetched.select("model_id", "seed_id", F.col("member").cast("string").alias("candidate_id"), "score")
+
+
+def publish_to_store(inputs: B.BlendInputs, client_factory, publish_time: int = PUBLISH_TIME,
+                     ttl: int = TTL_SECONDS, k: int = B.DEFAULT_MAX_PER_SEED) -> None:
+    """Publish every product's served lists into a live store: each touched
+    key is replaced atomically by its served pairs with expiry ``T + ttl``."""
+    from blendwise.sources.store import lists_to_publish, publish_lists
+    pairs = blended_pairs(inputs)
+    served = served_from_pairs(pairs, k)
+    publish_lists(lists_to_publish(pairs.select("key"), served, publish_time + ttl), client_factory)
+
+
+def resume_publish(state: DataFrame, pairs: DataFrame, publish_time: int = PUBLISH_TIME,
+                   ttl: int = TTL_SECONDS, k: int | None = B.DEFAULT_MAX_PER_SEED) -> DataFrame:
+    """Finish a publish of ``pairs`` that stopped part-way.
+
+    Only touched keys whose current rows differ from their target (members,
+    scores or expiry) are replaced; keys already replaced are left as they
+    are, so the result equals one uninterrupted publish.
+    """
+    touched = pairs.select("key")
+    new_rows = S.served_rows(served_from_pairs(pairs, k), publish_time, ttl)
+    need = S.keys_needing_replace(state, touched, new_rows)
+    return S.replace_keys(state, need, new_rows.join(need, "key", "left_semi"))
