@@ -6,6 +6,7 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -62,15 +63,21 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, (bytes, bytearray)):
         return bytes(v).decode("utf-8")
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return [tuple(_norm(x) for x in item) if isinstance(item, tuple) else _norm(item) for item in v]
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows_of(df_or_pdf) -> list[tuple]:
-    """Rows of a Spark DataFrame or a pandas frame as tuples of plain values."""
-    if hasattr(df_or_pdf, "collect"):
-        rows = [tuple(r) for r in df_or_pdf.collect()]
+def rows_of(result) -> list[tuple]:
+    """Rows of a Spark DataFrame or a DuckDB relation as tuples of plain values."""
+    if hasattr(result, "fetchall"):
+        rows = [tuple(r) for r in result.fetchall()]
     else:
-        rows = [tuple(r) for r in df_or_pdf.itertuples(index=False, name=None)]
+        rows = [tuple(r) for r in result.collect()]
     return [tuple(_norm(v) for v in r) for r in rows]
 
 

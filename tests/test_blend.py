@@ -38,13 +38,13 @@ def catalog_df(spark, klass, ids):
 def test_served_lists_match_reference_sql(spark, sf):
     from conftest import data_dir
     d = data_dir(sf)
-    expected = rows_of(duck(d).sql(reference_sql("served_lists")).df())
+    expected = rows_of(duck(d).sql(reference_sql("served_lists")))
     actual = rows_of(Q.blend_all_products(spark, d))
     assert_same_rows(actual, expected, key_len=3)
 
 
 def test_strategy_matches_reference_sql(spark, sf001):
-    expected = rows_of(duck(sf001).sql(reference_sql("valid_strategy")).df())
+    expected = rows_of(duck(sf001).sql(reference_sql("valid_strategy")))
     assert_same_rows(rows_of(Q.strategy_resolve(spark, sf001)), expected, key_len=2)
 
 
