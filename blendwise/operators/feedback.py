@@ -118,10 +118,9 @@ def assignment_consistency(log: DataFrame, cfg: Config) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
 
 
-def rate_rebalance_daily(log: DataFrame, cfg: Config, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Each valid arm's traffic rate for every day, replaying the feedback:
-    the first day uses the configured split; each later day the proposed rate
-    from all events before that day."""
+def cumulative_arm_counts(log: DataFrame, cfg: Config, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Per valid arm and day in ``[first_day, last_day]``: views and clicks of
+    all events before that day (UTC), with the arm's configured rate."""
     events = clean_events(log).withColumn("day", utc_day(F.col("event_ts")))
     daily = events.groupBy("source", "day").agg(
         F.count_if(F.col("event_type") == VIEW).alias("v"),
@@ -141,10 +140,18 @@ def rate_rebalance_daily(log: DataFrame, cfg: Config, first_day: dt.date, last_d
         "total_rate bigint, day date")
     before = Window.partitionBy("experiment", "arm_order").orderBy("day").rowsBetween(
         Window.unboundedPreceding, -1)
-    per_day = (grid.join(daily, ["source", "day"], "left")
-               .withColumn("views", F.coalesce(F.sum("v").over(before), F.lit(0)))
-               .withColumn("clicks", F.coalesce(F.sum("c").over(before), F.lit(0))))
-    with_rates = proposed_rates(per_day, "day").where(F.col("day") >= F.lit(first_day))
+    return (grid.join(daily, ["source", "day"], "left")
+            .withColumn("views", F.coalesce(F.sum("v").over(before), F.lit(0)))
+            .withColumn("clicks", F.coalesce(F.sum("c").over(before), F.lit(0)))
+            .where(F.col("day") >= F.lit(first_day))
+            .drop("v", "c"))
+
+
+def rate_rebalance_daily(log: DataFrame, cfg: Config, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Each valid arm's traffic rate for every day, replaying the feedback:
+    the first day uses the configured split; each later day the proposed rate
+    from all events before that day."""
+    with_rates = proposed_rates(cumulative_arm_counts(log, cfg, first_day, last_day), "day")
     return with_rates.select(
         "experiment", "arm_order", "day", "product",
         F.when(F.col("day") == F.lit(first_day), F.lit(100.0) * F.col("rate") / F.col("total_rate"))

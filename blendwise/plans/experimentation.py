@@ -146,3 +146,20 @@ def approx_top_clicked(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 
 
+
+
+def weight_fit_from_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and model: weights fitted to click feedback, with held-out AUC."""
+    from blendwise.operators.blend import BlendInputs
+    from blendwise.operators.learning import fit_weights
+    t, cfg = _cfg(spark, tables_dir)
+    inputs = BlendInputs.build(cfg, t.catalog_lines, t.score_entries)
+    return fit_weights(t.feedback_log, inputs, cfg)
+
+
+def arm_bandit_rates(spark: SparkSession, tables_dir: str, first_day: dt.date = FIRST_DAY,
+                     last_day: dt.date = LAST_DAY) -> DataFrame:
+    """Daily Thompson-sampling traffic rates per arm."""
+    from blendwise.operators.learning import bandit_rates
+    t, cfg = _cfg(spark, tables_dir)
+    return bandit_rates(t.feedback_log, cfg, first_day, last_day)
