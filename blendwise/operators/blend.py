@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from blendwise.functions.keys import member_text
 from blendwise.operators.config import STRATEGY_SCHEMA, Config
-from blendwise.runtime import MAX_CONFIG_ROWS, TooLargeError
+from blendwise.runtime import MAX_CONFIG_ROWS, TooLargeError, spread
 from blendwise.sources.catalog import seed_catalog
 from blendwise.sources.scores import match_prefixes, usable_score
 
@@ -89,7 +89,7 @@ def weighted_entries(inputs: BlendInputs) -> DataFrame:
     """
     terms = counting_terms(inputs)
     lengths = sorted({len(r[5]) for r in inputs.counting}, reverse=True)
-    entries = inputs.entries.where(usable_score()).select("key", "member", "score")
+    entries = spread(inputs.entries.where(usable_score()).select("key", "member", "score"))
     matched = match_prefixes(entries, terms, prefix_col="input_prefix", lengths=lengths)
     rows = matched.select(
         "product", "entity_class", "model_id", "seed_id",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blendwise.functions.keys import ENTITY_CLASSES, key_rest, member_text
 from blendwise.functions.prefix import longest_prefix, rest_after
-from blendwise.runtime import check_small, collect_small
+from blendwise.runtime import check_small, collect_small, spread
 
 # Quarantine reasons for dump rows that cannot be used.
 UNKNOWN_PREFIX = "unknown_prefix"
@@ -106,7 +106,7 @@ def ingest_scores(entries: DataFrame, models: DataFrame) -> tuple[DataFrame, Dat
     once.  ``quarantine`` keeps the raw row with a ``reason``: unknown_prefix,
     null_score, nan_score or bad_member (member bytes that are not UTF-8).
     """
-    attributed = attribute_entries(entries, models)
+    attributed = attribute_entries(spread(entries), models)
     reason = (F.when(F.col("model_id").isNull(), F.lit(UNKNOWN_PREFIX))
               .when(F.col("score").isNull(), F.lit(NULL_SCORE))
               .when(F.isnan("score"), F.lit(NAN_SCORE))
@@ -126,7 +126,7 @@ def score_quality(entries: DataFrame, models: DataFrame, catalog: DataFrame) ->
     zero_scores, negative_scores, seeds_outside_catalog, max_list.
     ``catalog`` has entity_class, seed_id.
     """
-    attributed = attribute_entries(entries, models)
+    attributed = attribute_entries(spread(entries), models)
     s = F.col("score")
     # Distinct rows first (map-side combined), then one row per key.
     per_row = (attributed.groupBy("model_id", "entity_class", "seed_id", "key", "member", "score")
