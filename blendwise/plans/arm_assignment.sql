@@ -1,18 +1,8 @@
 -- Users of valid experiments assigned to arms by the md5 bucket.
-WITH arms AS (
-  SELECT DISTINCT experiment, arm_order, product, CAST(rate AS BIGINT) AS rate FROM experiment_arms
-  WHERE experiment NOT IN (
-    SELECT experiment FROM experiment_arms
-    WHERE product NOT IN (SELECT product FROM ({{valid_strategy}}))
-       OR NOT regexp_full_match(rate, '[0-9]+'))
-    AND experiment IN (SELECT experiment FROM experiment_arms GROUP BY experiment
-                       HAVING sum(TRY_CAST(rate AS BIGINT)) > 0)
-), ranged AS (
-  SELECT *, sum(rate) OVER (PARTITION BY experiment) AS total,
-         sum(rate) OVER (PARTITION BY experiment ORDER BY arm_order) - rate AS lo FROM arms
-), users AS (
+WITH ranged AS ({{valid_arms}}),
+users AS (
   SELECT DISTINCT r.experiment, r.user_id FROM rec_requests r
-  WHERE r.user_id IS NOT NULL AND r.experiment IN (SELECT experiment FROM arms)
+  WHERE r.user_id IS NOT NULL AND r.experiment IN (SELECT experiment FROM ranged)
 ), bucketed AS (
   SELECT u.experiment, u.user_id,
          CAST(CAST(('0x' || substr(md5(u.experiment || ':' || CAST(u.user_id AS VARCHAR)), 1, 8)) AS BIGINT)

@@ -86,7 +86,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], key_len: int, r
     def keyed(rows):
         out = {}
         for r in rows:
-            k = tuple(str(x) for x in r[:key_len])
+            idx = range(key_len) if isinstance(key_len, int) else key_len
+            k = tuple(str(r[i]) for i in idx)
             assert k not in out, f"duplicate key {k}"
             out[k] = r
         return out
