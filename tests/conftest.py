@@ -66,7 +66,8 @@ def _norm(v):
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, list):
-        return [tuple(_norm(x) for x in item) if isinstance(item, tuple) else _norm(item) for item in v]
+        return [tuple(_norm(x) for x in (item.values() if isinstance(item, dict) else item))
+                if isinstance(item, (tuple, dict)) else _norm(item) for item in v]
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
