@@ -97,11 +97,17 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], key_len: int, r
     extra = sorted(set(a) - set(e))[:5]
     assert not missing and not extra, f"missing {missing} extra {extra} ({len(a)} vs {len(e)})"
     for k in e:
+        assert len(a[k]) == len(e[k])
         for x, y in zip(a[k], e[k]):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (k, a[k], e[k])
-                else:
-                    assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-12), (k, a[k], e[k])
-            else:
-                assert x == y or str(x) == str(y), (k, a[k], e[k])
+            assert same_value(x, y, rel), (k, a[k], e[k])
+
+
+def same_value(x, y, rel: float = 1e-9) -> bool:
+    """Equal values, floats within a relative tolerance, lists and tuples element-wise."""
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(same_value(p, q, rel) for p, q in zip(x, y))
+    return x == y or str(x) == str(y)
