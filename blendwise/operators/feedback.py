@@ -169,12 +169,17 @@ def late_report(log: DataFrame) -> DataFrame:
         F.floor(F.max(d) / F.lit(1_000_000)).cast("bigint").alias("max_delay_s"))
 
 
-def approx_daily_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per (source, UTC day): a HyperLogLog++
-    sketch per group, merged map-side, so no user ids are shuffled."""
+def approx_daily_users(log: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct users per (source, UTC day).
+
+    One HyperLogLog sketch per group (Apache DataSketches, ``2^lg_k``
+    buckets: about 0.8% standard error at the default), merged map-side, so
+    no user ids are shuffled.  Small groups stay in the sketch's exact list
+    mode, so they are counted exactly.
+    """
     return (log.where(F.col("user_id").isNotNull())
             .groupBy("source", utc_day(F.col("event_ts")).alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("users_approx")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_approx")))
 
 
 def top_clicked(log: DataFrame, k: int = 10) -> DataFrame:
