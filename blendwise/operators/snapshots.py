@@ -108,16 +108,16 @@ def read_snapshots(spark: SparkSession, root: str, products: list[str], run_date
 
 def as_lists(pairs: DataFrame) -> DataFrame:
     """Pair rows as one row per (product, seed): ``items`` ordered by score
-    descending, then candidate ascending."""
-    ordered = F.array_sort(
-        F.collect_list(F.struct(F.col("score"), F.col("candidate_id"))),
-        lambda a, b: F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1)
-        .when(a["candidate_id"] < b["candidate_id"], -1)
-        .when(a["candidate_id"] > b["candidate_id"], 1).otherwise(0))
-    return (pairs.groupBy("product", "run_date", "seed_id", "key").agg(ordered.alias("_items"))
+    descending, then candidate ascending.
+
+    The list is sorted as ``(-score, candidate)`` structs with the built-in
+    ``sort_array`` (generated code, no comparator lambda).
+    """
+    collected = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("neg"), "candidate_id")))
+    return (pairs.groupBy("product", "run_date", "seed_id", "key").agg(collected.alias("_items"))
             .select("product", "run_date", "seed_id", "key",
                     F.transform("_items", lambda x: F.struct(
-                        x["candidate_id"].alias("candidate_id"), x["score"].alias("score"))).alias("items")))
+                        x["candidate_id"].alias("candidate_id"), (-x["neg"]).alias("score"))).alias("items")))
 
 
 # -- serving versions -------------------------------------------------------

@@ -85,17 +85,3 @@ def local_table(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
                for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs))).select(*[f.name for f in fields])
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when its files give fewer input
-    partitions than the cluster runs tasks at once.
-
-    Large tables arrive as many files and row groups, and this is a no-op for
-    them.  A table stored as one unsplittable file would otherwise push all
-    per-row work of a plan through one task; a round-robin repartition (no key,
-    so no skew) fixes that at the cost of one shuffle of the input.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
