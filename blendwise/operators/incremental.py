@@ -1,7 +1,12 @@
 """Incremental re-blend: recompute only the seeds whose model lists changed.
 
-Two dumps are compared row by row (a full outer join on key and member);
-every key with an added, removed or re-scored member is changed.  A changed
+Two dumps are compared key by key: each dump is reduced to one fingerprint
+per key (row count and two independent 64-bit hash sums over its members and
+scores, combined map-side), and the fingerprints are joined on the key.  Only
+one row per key crosses the network instead of every entry.  A key whose
+fingerprint differs has an added, removed or re-scored member; equal
+fingerprints for different lists would need two simultaneous 64-bit
+collisions, and a false alarm only costs a recomputation.  A changed
 key affects every (product, seed) whose counting model's prefix starts it.
 Only those seeds are blended again, from the current dump, and their lists
 replace the previous ones; all other lists are kept as they were.  The result
@@ -19,13 +24,21 @@ from blendwise.operators import blend as B
 from blendwise.sources.scores import match_prefixes
 
 
+def key_fingerprints(entries: DataFrame) -> DataFrame:
+    """One row per key: member count and two order-independent hash sums."""
+    # Sums are taken as exact decimals so they cannot overflow.
+    h1 = F.xxhash64("member", "score").cast("decimal(38,0)")
+    h2 = F.xxhash64("score", "member").cast("decimal(38,0)")
+    return entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
+
+
 def changed_keys(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Keys whose set of (member, score) differs between two dumps."""
-    p = previous.select("key", "member", F.col("score").alias("p")).distinct()
-    c = current.select("key", "member", F.col("score").alias("c")).distinct()
-    both = p.join(c, ["key", "member"], "full_outer")
-    return both.where(~F.col("p").eqNullSafe(F.col("c"))
-                      | F.col("p").isNull() & F.col("c").isNull()).select("key").distinct()
+    """Keys whose list of (member, score) differs between two dumps."""
+    p = key_fingerprints(previous).select("key", *[F.col(c).alias(f"p_{c}") for c in ("n", "h1", "h2")])
+    c = key_fingerprints(current).select("key", *[F.col(x).alias(f"c_{x}") for x in ("n", "h1", "h2")])
+    same = (F.col("p_n").eqNullSafe(F.col("c_n")) & F.col("p_h1").eqNullSafe(F.col("c_h1"))
+            & F.col("p_h2").eqNullSafe(F.col("c_h2")))
+    return p.join(c, "key", "full_outer").where(~same).select("key")
 
 
 def affected_seeds(keys: DataFrame, inputs: B.BlendInputs) -> DataFrame:
