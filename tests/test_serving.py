@@ -97,3 +97,13 @@ def test_committed_version_is_not_rewritten(spark, tmp_path):
     base = state_df(spark, [("base", "m", 1.0, None)])
     assert rows_of(N.current_state(spark, root, base, before=5).select("key")) == [("base",)]
     assert rows_of(N.current_state(spark, root, base).select("key")) == [("a",)]
+
+
+def test_catalog_text_round_trip(spark, tmp_path):
+    from blendwise.sources.catalog import catalog_ids, catalog_quality, read_catalog_text
+    path = tmp_path / "song.txt"
+    # Raw lines with a repeat, padding, a carriage return and an empty line.
+    path.write_bytes(b"1\n2\n2\n 3\n3\n4\r\n\n")
+    lines = read_catalog_text(spark, str(path), "song")
+    assert sorted(r[1] for r in rows_of(catalog_ids(lines))) == [" 3", "1", "2", "3", "4\r"]
+    assert rows_of(catalog_quality(lines)) == [("song", 7, 5, 1, 1, 2, 1)]
