@@ -17,35 +17,11 @@ from pyspark.sql import functions as F
 ENTITY_CLASSES = ("song", "album", "singer")
 
 
-def placeholder(entity_class: Column) -> Column:
-    """The template placeholder of an entity class: ``song`` -> ``songid``."""
-    return F.concat(entity_class, F.lit("id"))
-
-
-def input_prefix(key_template: Column, entity_class: Column) -> Column:
-    """The model template without its class placeholder, or null if it lacks it."""
-    ph = placeholder(entity_class)
-    return F.when(
-        key_template.endswith(ph),
-        F.substring(key_template, F.lit(1), F.length(key_template) - F.length(ph)),
-    )
-
-
-def output_prefix(key_template: Column) -> Column:
-    """A product template without its last ``_``-separated segment."""
-    return F.regexp_replace(key_template, r"[^_]*$", "")
-
-
 def key_rest(key: Column, prefix: Column) -> Column:
     """The part of ``key`` after ``prefix`` (caller checks the key starts with it)."""
     return F.substring(key, F.length(prefix) + 1, F.lit(2147483647))
 
 
-def starts_with_rest(key: Column, prefix: Column) -> Column:
-    """True when ``prefix`` starts ``key`` and leaves a non-empty rest."""
-    return key.startswith(prefix) & (F.length(key) > F.length(prefix))
-
-
 def member_text(member: Column) -> Column:
     """A sorted-set member (UTF-8 bytes) as text."""
     return member.cast("string")

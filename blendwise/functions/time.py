@@ -20,8 +20,3 @@ def utc_day(ts: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds of a timestamp, rounded down."""
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("bigint")
-
-
-def utc_day_start(day: Column) -> Column:
-    """Start of a UTC day as a timestamp."""
-    return F.timestamp_micros(F.unix_date(day).cast("bigint") * F.lit(MICROS_PER_DAY))

@@ -42,7 +42,6 @@ from blendwise.sources.scores import match_prefixes, usable_score
 # The documented cap on a served list.
 DEFAULT_MAX_PER_SEED = 200
 
-BLENDED_COLUMNS = ["product", "seed_id", "candidate_id", "score"]
 SERVED_COLUMNS = ["product", "seed_id", "candidate_id", "score", "rank", "key"]
 
 

@@ -218,12 +218,6 @@ class Config:
         return out
 
 
-def product_rejections(cfg: Config) -> DataFrame:
-    """One row per (product, reason) for every rejected product."""
-    rows = [(p, r) for p, rs in cfg.product_reasons().items() for r in rs]
-    return cfg.spark.createDataFrame(rows, "product string, reason string")
-
-
 def config_rejections(cfg: Config) -> DataFrame:
     """Every rejected product and experiment with its reasons.
 
@@ -234,19 +228,6 @@ def config_rejections(cfg: Config) -> DataFrame:
     return cfg.spark.createDataFrame(rows, REJECTIONS_SCHEMA)
 
 
-def valid_products(cfg: Config) -> DataFrame:
-    """Product rows that pass validation (product_config columns)."""
-    return cfg.spark.createDataFrame(
-        [(p["product"], p["entity_class"], p["key_template"], p["source"], p["rerank_id"])
-         for p in cfg.valid_product_rows()],
-        "product string, entity_class string, key_template string, source int, rerank_id int")
-
-
-def valid_arms(cfg: Config) -> DataFrame:
-    """Arms of valid experiments with integer rate, rate total and range [lo, hi)."""
-    return cfg.spark.createDataFrame(cfg.valid_arm_rows(), ARMS_SCHEMA)
-
-
 def resolve_strategy(cfg: Config) -> DataFrame:
     """Each valid product's strategy as the per-model terms of its blend.
 
@@ -261,10 +242,6 @@ def resolve_strategy(cfg: Config) -> DataFrame:
     return cfg.spark.createDataFrame(cfg.resolved_rows(), STRATEGY_SCHEMA)
 
 
-def rejected_product_names(cfg: Config) -> set[str]:
-    return set(cfg.product_reasons())
-
-
 def require_valid_product(cfg: Config, product: str) -> None:
     """Raise ``ValueError`` unless ``product`` is configured and valid.
 
@@ -275,13 +252,3 @@ def require_valid_product(cfg: Config, product: str) -> None:
     reasons = cfg.product_reasons().get(product)
     if reasons:
         raise ValueError(f"product {product!r} is rejected: " + ", ".join(reasons))
-
-
-def product_table(cfg: Config) -> DataFrame:
-    """Every configured product with source tag, output prefix, reranker and validity."""
-    rejected = cfg.product_reasons()
-    return cfg.spark.createDataFrame(
-        [(p["product"], p["entity_class"], p["source"], output_prefix_of(p["key_template"]),
-          p["rerank_id"], p["product"] not in rejected) for p in cfg.products],
-        "product string, entity_class string, source int, output_prefix string, rerank_id int, "
-        "valid boolean")

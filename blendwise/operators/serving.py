@@ -30,9 +30,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("expires_at", T.LongType()),
 ])
 
-TEXT_COLUMNS = ["key", "member", "score", "expires_at"]
-
-
 def is_live(as_of: int) -> F.Column:
     return F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(as_of))
 

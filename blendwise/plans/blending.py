@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blendwise.operators import blend as B
 from blendwise.operators.config import (
-    Config, config_rejections, rejected_product_names, require_valid_product, resolve_strategy,
+    Config, config_rejections, require_valid_product, resolve_strategy,
 )
 from blendwise.sources.catalog import catalog_ids, catalog_quality, seed_catalog
 from blendwise.sources.scores import ingest_scores, score_quality
@@ -123,7 +123,7 @@ def score_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [
     "blend_product", "blend_all_products", "seed_top_k", "global_score_sort", "blend_explain",
     "strategy_resolve", "config_validation", "catalog_load", "catalog_quality_report",
-    "score_dump_ingest", "score_quality_report", "rejected_product_names",
+    "score_dump_ingest", "score_quality_report",
 ]
 
 

@@ -63,25 +63,3 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of ``name``."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def local_table(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
-    """A small table from driver-side rows, built from literals in the JVM.
-
-    ``spark.createDataFrame`` on a Python list goes through a Python RDD, so
-    every query using the table would start Python workers; literal rows keep
-    the plan JVM-only.  Meant for configuration-sized data (checked).
-    """
-    from pyspark.sql import types as T
-
-    if isinstance(schema, str):
-        schema = spark.createDataFrame([], schema).schema
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise TooLargeError(f"{len(rows)} rows are too many for a literal table")
-    if not rows:
-        return spark.createDataFrame([], schema)
-    fields: list[T.StructField] = list(schema.fields)
-    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-               for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs))).select(*[f.name for f in fields])
-
