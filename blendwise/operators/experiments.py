@@ -111,10 +111,12 @@ def sample_ratio(requests: DataFrame, cfg: Config) -> DataFrame:
 
 
 def unique_requests(requests: DataFrame, arms: list[tuple]) -> DataFrame:
-    """Requests once each (repeats are copies), with a user and a valid experiment."""
+    """Requests once each, with a user and a valid experiment.  Repeated
+    request rows are exact copies, so a key-only ``distinct`` (hash
+    aggregation, map-side combined) removes them."""
     valid = sorted({r[0] for r in arms})
     return (requests.where(F.col("user_id").isNotNull() & F.col("experiment").isin(*valid))
-            .dropDuplicates(["request_id"]))
+            .select("request_id", "experiment", "user_id", "seed_id", "requested_at").distinct())
 
 
 def product_info(cfg: Config) -> DataFrame:

@@ -28,11 +28,18 @@ FEEDBACK_COLUMNS = ["event_id", "user_id", "source", "seed_id", "item_id", "posi
                     "event_type", "event_ts", "received_ts"]
 
 
-def clean_events(log: DataFrame) -> DataFrame:
-    """One row per event_id (repeats are copies) with a normalized event type."""
-    return (log.dropDuplicates(["event_id"])
-            .withColumn("event_type", normalized_event_type(F.col("event_type")))
-            .select(*FEEDBACK_COLUMNS))
+def clean_events(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event_id with a normalized event type.
+
+    Repeated rows of an event are exact copies, so deduplicating the columns a
+    report needs (``columns``, always with the event id) is the same as
+    deduplicating by event id.  A key-only ``distinct`` is a hash aggregation
+    with map-side combining over just those columns, where keeping "any" row
+    per event id would need a sort-based aggregate over every column.
+    """
+    cols = FEEDBACK_COLUMNS if columns is None else ["event_id"] + [c for c in columns if c != "event_id"]
+    return (log.select(*cols).distinct()
+            .withColumn("event_type", normalized_event_type(F.col("event_type"))))
 
 
 def write_clean_events(events: DataFrame, path: str) -> None:
@@ -74,7 +81,7 @@ def proposed_rates(per_arm: DataFrame, *keys: str) -> DataFrame:
 
 def feedback_rates(log: DataFrame, cfg: Config) -> DataFrame:
     """Per valid arm: views, clicks, users, ctr and a proposed traffic rate."""
-    counts = source_counts(clean_events(log))
+    counts = source_counts(clean_events(log, ["user_id", "source", "event_type"]))
     per_arm = (F.broadcast(arms_by_source(cfg)).join(counts, "source", "left")
                .select("experiment", "arm_order", "product",
                        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("views", "clicks", "users")]))
@@ -84,7 +91,8 @@ def feedback_rates(log: DataFrame, cfg: Config) -> DataFrame:
 
 def ctr_by_position(log: DataFrame) -> DataFrame:
     """Per (source, position) with at least one view: views, clicks, ctr."""
-    events = clean_events(log).where(F.col("source").isNotNull() & F.col("position").isNotNull())
+    events = (clean_events(log, ["source", "position", "event_type"])
+              .where(F.col("source").isNotNull() & F.col("position").isNotNull()))
     out = events.groupBy("source", "position").agg(
         F.count_if(F.col("event_type") == VIEW).alias("views"),
         F.count_if(F.col("event_type") == CLICK).alias("clicks"))
@@ -93,7 +101,7 @@ def ctr_by_position(log: DataFrame) -> DataFrame:
 
 def arm_daily_ctr(log: DataFrame, cfg: Config) -> DataFrame:
     """Per valid arm and UTC day with a view or click: views, clicks, ctr."""
-    events = clean_events(log).withColumn("day", utc_day(F.col("event_ts")))
+    events = clean_events(log, ["source", "event_type", "event_ts"]).withColumn("day", utc_day(F.col("event_ts")))
     daily = events.groupBy("source", "day").agg(
         F.count_if(F.col("event_type") == VIEW).alias("views"),
         F.count_if(F.col("event_type") == CLICK).alias("clicks"))
@@ -109,7 +117,7 @@ def assignment_consistency(log: DataFrame, cfg: Config) -> DataFrame:
     arms = arm_rows(cfg)
     by_source = arms_by_source(cfg).select(
         "experiment", "source", F.col("product").alias("logged_product")).dropDuplicates(["experiment", "source"])
-    events = clean_events(log).where(F.col("user_id").isNotNull())
+    events = clean_events(log, ["user_id", "source", "event_type"]).where(F.col("user_id").isNotNull())
     tagged = events.join(F.broadcast(by_source), "source")
     exp = F.col("experiment")
     b = bucket(exp, F.col("user_id"), rate_total(exp, {r[0]: r[4] for r in arms}))
@@ -121,7 +129,7 @@ def assignment_consistency(log: DataFrame, cfg: Config) -> DataFrame:
 def cumulative_arm_counts(log: DataFrame, cfg: Config, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Per valid arm and day in ``[first_day, last_day]``: views and clicks of
     all events before that day (UTC), with the arm's configured rate."""
-    events = clean_events(log).withColumn("day", utc_day(F.col("event_ts")))
+    events = clean_events(log, ["source", "event_type", "event_ts"]).withColumn("day", utc_day(F.col("event_ts")))
     daily = events.groupBy("source", "day").agg(
         F.count_if(F.col("event_type") == VIEW).alias("v"),
         F.count_if(F.col("event_type") == CLICK).alias("c"))
@@ -160,7 +168,8 @@ def rate_rebalance_daily(log: DataFrame, cfg: Config, first_day: dt.date, last_d
 
 def late_report(log: DataFrame) -> DataFrame:
     """Per UTC event day: events, late and very late arrivals, largest delay."""
-    events = log.dropDuplicates(["event_id"]).withColumn("day", utc_day(F.col("event_ts")))
+    events = log.select("event_id", "event_ts", "received_ts").distinct().withColumn(
+        "day", utc_day(F.col("event_ts")))
     d = delay_micros()
     return events.groupBy("day").agg(
         F.count(F.lit(1)).alias("events"),
@@ -189,7 +198,8 @@ def top_clicked(log: DataFrame, k: int = 10) -> DataFrame:
     is taken before the final shuffle, so one pass over the clicks suffices and
     no source's full item list is gathered in one place.
     """
-    clicks = (clean_events(log).where((F.col("event_type") == CLICK) & F.col("source").isNotNull()))
+    clicks = (clean_events(log, ["source", "item_id", "event_type"])
+              .where((F.col("event_type") == CLICK) & F.col("source").isNotNull()))
     counts = clicks.groupBy("source", "item_id").agg(F.count(F.lit(1)).alias("clicks_approx"))
     w = Window.partitionBy("source").orderBy(F.col("clicks_approx").desc(), F.col("item_id").asc())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

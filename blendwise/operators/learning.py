@@ -42,7 +42,7 @@ def impressions(log: DataFrame, cfg: Config) -> DataFrame:
     """Views of valid products' lists with a click label: product, seed_id,
     candidate_id, event_id, clicked (1.0 when the same user clicked the same
     item on the same list)."""
-    events = clean_events(log)
+    events = clean_events(log, ["user_id", "source", "seed_id", "item_id", "event_type"])
     sources = cfg.spark.createDataFrame(
         [(p["product"], p["source"]) for p in cfg.valid_product_rows()], "product string, source int")
     user = F.coalesce(F.col("user_id"), F.lit(-1))

@@ -114,7 +114,7 @@ def ingest_scores(entries: DataFrame, models: DataFrame) -> tuple[DataFrame, Dat
     checked = attributed.withColumn("reason", reason)
     scores = (checked.where(F.col("reason").isNull())
               .select("model_id", "seed_id", member_text(F.col("member")).alias("candidate_id"), "score")
-              .dropDuplicates(["model_id", "seed_id", "candidate_id"]))
+              .distinct())
     quarantine = checked.where(F.col("reason").isNotNull()).select("key", "member", "score", "reason")
     return scores, quarantine
 
