@@ -120,6 +120,13 @@ def as_lists(pairs: DataFrame) -> DataFrame:
                         x["candidate_id"].alias("candidate_id"), (-x["neg"]).alias("score"))).alias("items")))
 
 
+def export_json_lines(spark: SparkSession, root: str, product: str, run_date: dt.date, path: str) -> None:
+    """Write one product's snapshot as JSON lines, one seed per line with its
+    ordered list, for consumers that read text."""
+    lists = as_lists(read_snapshot(spark, root, product, run_date))
+    lists.select("key", "seed_id", "items").write.mode("overwrite").json(path)
+
+
 # -- serving versions -------------------------------------------------------
 
 def init_commits(spark: SparkSession, root: str) -> None:
@@ -151,6 +158,13 @@ def current_state(spark: SparkSession, root: str, initial: DataFrame, before: in
     return read_version(spark, root, versions[-1]) if versions else initial
 
 
+def compact(spark: SparkSession, root: str, initial: DataFrame, as_of: int, version: int) -> DataFrame:
+    """Commit a version of the serving table without the rows expired at ``as_of``."""
+    from blendwise.operators.serving import is_live
+    return commit_version(current_state(spark, root, initial, before=version).where(is_live(as_of)),
+                          root, version)
+
+
 def commit_version(state: DataFrame, root: str, version: int) -> DataFrame:
     """Write ``state`` as ``version`` unless it is already committed; return it as stored."""
     spark = state.sparkSession

@@ -108,10 +108,22 @@ def catalog_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed model scores from the raw dump (quarantined rows left out)."""
-    t = Tables(spark, tables_dir)
-    scores, _ = ingest_scores(t.score_entries, t.model_registry)
-    return scores
+    """Typed model scores from the raw dump, written with the quarantined rows
+    beside them; returns the typed table as written."""
+    from blendwise.runtime import fresh_dir
+    out = fresh_dir(spark, "score-ingest")
+    write_ingested(Tables(spark, tables_dir), out)
+    schema = "seed_id string, candidate_id string, score double, model_id int"
+    return spark.read.schema(schema).parquet(f"{out}/scores").select(
+        "model_id", "seed_id", "candidate_id", "score")
+
+
+def write_ingested(tables: Tables, out: str) -> None:
+    """Write ``<out>/scores`` (typed, partitioned by model) and
+    ``<out>/quarantine`` (raw rows with a reason)."""
+    scores, quarantine = ingest_scores(tables.score_entries, tables.model_registry)
+    scores.write.mode("overwrite").partitionBy("model_id").parquet(f"{out}/scores")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
 
 
 def score_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ work folder of the session.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,8 @@ PUBLISH_TIME = 1_795_910_400
 TTL_SECONDS = S.DEFAULT_TTL_SECONDS
 DEFAULT_PRODUCT = "sim_song_a"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WorkFolders:
@@ -72,6 +75,8 @@ def write_daily_snapshots(spark: SparkSession, tables_dir: str, folders: WorkFol
     cfg = cfg or Config.from_tables(t)
     for p in products or []:
         require_valid_product(cfg, p)
+    for item, reasons in cfg.product_reasons().items():
+        log.warning("product %s rejected: %s", item, ", ".join(reasons))
     valid = [p["product"] for p in cfg.valid_product_rows()]
     chosen = [p for p in valid if products is None or p in products]
     inputs = B.BlendInputs.build(cfg, t.catalog_lines, t.score_entries, chosen)

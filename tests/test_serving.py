@@ -107,3 +107,22 @@ def test_catalog_text_round_trip(spark, tmp_path):
     lines = read_catalog_text(spark, str(path), "song")
     assert sorted(r[1] for r in rows_of(catalog_ids(lines))) == [" 3", "1", "2", "3", "4\r"]
     assert rows_of(catalog_quality(lines)) == [("song", 7, 5, 1, 1, 2, 1)]
+
+
+def test_compact_drops_expired_rows_into_a_new_version(spark, tmp_path):
+    root = str(tmp_path / f"serving-{uuid.uuid4().hex}")
+    N.init_commits(spark, root)
+    base = state_df(spark, [("a", "m", 1.0, 5), ("b", "m", 1.0, None), ("c", "m", 1.0, 50)])
+    out = N.compact(spark, root, base, as_of=10, version=11)
+    assert sorted(r[0] for r in rows_of(out)) == ["b", "c"]
+    assert N.committed_versions(spark, root) == [11]
+
+
+def test_snapshot_json_lines_export(spark, tmp_path):
+    root, out = str(tmp_path / "snap"), str(tmp_path / "json")
+    day = dt.date(2026, 11, 29)
+    N.write_snapshots(pairs_df(spark, [("p", "s1", "k_s1", "x", 0.5), ("p", "s1", "k_s1", "y", 1.0)]),
+                      root, day, ["p"])
+    N.export_json_lines(spark, root, "p", day, out)
+    got = rows_of(spark.read.json(out).select("key", "items"))
+    assert got == [("k_s1", [("y", 1.0), ("x", 0.5)])]
