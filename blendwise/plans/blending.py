@@ -57,7 +57,11 @@ def blended_lists(spark: SparkSession, tables_dir: str, product: str | None = No
 
 def blend_product(spark: SparkSession, tables_dir: str, product: str = DEFAULT_PRODUCT,
                   k: int = B.DEFAULT_MAX_PER_SEED) -> DataFrame:
-    """One product's served lists: positive blended scores, top ``k`` per seed."""
+    """One product's served lists: positive blended scores, top ``k`` per seed.
+
+    This is the computation alone; ``publishing.refresh_product`` runs it as a
+    job that also writes the dated snapshot and publishes the lists.
+    """
     return blended_lists(spark, tables_dir, product, k)
 
 

@@ -120,6 +120,18 @@ def run_daily(spark: SparkSession, tables_dir: str, folders: WorkFolders,
                             folders.serving, publish_time)
 
 
+def refresh_product(spark: SparkSession, tables_dir: str, folders: WorkFolders, product: str,
+                    run_date: dt.date = RUN_DATE, publish_time: int = PUBLISH_TIME,
+                    ttl: int = TTL_SECONDS) -> DataFrame:
+    """The one-product job: reject an invalid product before any score is
+    read, write its dated snapshot (every pair, uncapped), publish its served
+    lists with the expiry, and return the served lists as published."""
+    write_daily_snapshots(spark, tables_dir, folders, run_date, products=[product])
+    publish_written_snapshot(spark, tables_dir, folders, product, run_date, publish_time, ttl)
+    pairs = N.read_snapshot(spark, folders.snapshots, product, run_date)
+    return served_from_pairs(pairs).select("product", "seed_id", "candidate_id", "score", "rank", "key")
+
+
 # -- query functions ----------------------------------------------------------
 
 def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE,

@@ -126,3 +126,13 @@ def test_snapshot_json_lines_export(spark, tmp_path):
     N.export_json_lines(spark, root, "p", day, out)
     got = rows_of(spark.read.json(out).select("key", "items"))
     assert got == [("k_s1", [("y", 1.0), ("x", 0.5)])]
+
+
+def test_refresh_product_job_publishes_what_it_serves(spark, sf0001):
+    from blendwise.plans import blending
+    folders = P.WorkFolders.fresh(spark, "refresh-product-test")
+    served = P.refresh_product(spark, sf0001, folders, "sim_song_b")
+    assert sorted(rows_of(served)) == sorted(rows_of(blending.blend_product(spark, sf0001, "sim_song_b")))
+    live = S.live_view(N.read_version(spark, folders.serving, P.PUBLISH_TIME), P.PUBLISH_TIME)
+    published = live.join(served.select("key").distinct(), "key", "left_semi")
+    assert published.count() == served.count()
