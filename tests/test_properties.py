@@ -72,3 +72,56 @@ def test_all_products_equal_each_alone(spark, rows):
     for prod in products:
         alone.update(blended(spark, rows, [s for s in strategy if s[0] == prod[0]], [prod]))
     assert same_maps(together, alone)
+
+
+def python_served(rows, weights, catalog, k):
+    """Brute-force served lists of one product: rows are (key, candidate, score)."""
+    total = sum(weights.values())
+    sums: dict[tuple, float] = {}
+    for key, cand, score in rows:
+        for model, w in weights.items():
+            prefix = f"m{model}_"
+            if key.startswith(prefix) and len(key) > len(prefix) and w > 0:
+                seed = key[len(prefix):]
+                if seed in catalog:
+                    sums[(seed, cand)] = sums.get((seed, cand), 0.0) + w * score
+    out = []
+    by_seed: dict[str, list] = {}
+    for (seed, cand), v in sums.items():
+        if v / total > 0:
+            by_seed.setdefault(seed, []).append((cand, v / total))
+    for seed, items in by_seed.items():
+        items.sort(key=lambda x: (-x[1], x[0]))
+        out += [(seed, c, s, i + 1) for i, (c, s) in enumerate(items[:k])]
+    return sorted(out)
+
+
+@settings(max_examples=5, deadline=None)
+@given(entry_rows, st.integers(1, 4))
+def test_served_lists_match_brute_force(spark, rows, k):
+    rows = to_entries(rows)
+    weights = {1: 2.0, 2: 1.0}
+    cfg = make_config(spark, MODELS, [("p", "song", "o_songid", 9, 1)],
+                      [("p", m, w) for m, w in weights.items()])
+    catalog = SEEDS[:2] + ["x_y"]
+    inputs = B.BlendInputs.build(cfg, catalog_df(spark, "song", catalog), entries_df(spark, rows))
+    got = sorted(rows_of(B.blend_products(inputs, k).select("seed_id", "candidate_id", "score", "rank")))
+    expected = python_served(rows, weights, set(catalog), k)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[0] == e[0] and g[1] == e[1] and g[3] == e[3] and same_value(g[2], e[2])
+
+
+def test_hot_seed_holding_most_rows(spark):
+    """One seed holds most of the entries; results equal the brute force."""
+    rows = [("m1_hot", f"c{i}", (i % 17) / 16) for i in range(3000)]
+    rows += [("m2_hot", f"c{i}", (i % 5) / 4) for i in range(0, 3000, 3)]
+    rows += [(f"m1_s{i}", "c1", 0.5) for i in range(50)]
+    weights = {1: 1.0, 2: 3.0}
+    cfg = make_config(spark, MODELS, [("p", "song", "o_songid", 9, 1)],
+                      [("p", m, w) for m, w in weights.items()])
+    catalog = ["hot"] + [f"s{i}" for i in range(50)]
+    inputs = B.BlendInputs.build(cfg, catalog_df(spark, "song", catalog), entries_df(spark, rows))
+    got = sorted(rows_of(B.blend_products(inputs, 200).select("seed_id", "candidate_id", "score", "rank")))
+    expected = python_served(rows, weights, set(catalog), 200)
+    assert [(g[0], g[1], g[3]) for g in got] == [(e[0], e[1], e[3]) for e in expected]
