@@ -84,7 +84,8 @@ def weighted_entries(inputs: BlendInputs) -> DataFrame:
     """Dump rows matched to every (product, counting model) whose prefix starts
     their key, restricted to catalog seeds, with the weighted score.
 
-    Columns: product, model_id, seed_id, candidate_id, total_weight, wscore.
+    Columns: product, entity_class, model_id, seed_id, candidate_id,
+    total_weight, wscore (weight x score), model_score, weight.
     """
     terms = counting_terms(inputs)
     lengths = sorted({len(r[5]) for r in inputs.counting}, reverse=True)
@@ -115,9 +116,10 @@ def blend_by_model(inputs: BlendInputs, with_scores: bool = False) -> tuple[Data
 
     One row per (product, seed_id, candidate_id).  ``m<id>`` is
     ``weight * score`` of model ``id`` for the pair (null if the model lacks
-    it); with ``with_scores``, ``s<id>`` is the model's own score.  Copies of a dump row carry the same score, so taking one value per
-    model (``max``) counts a repeated row once, inside the same single
-    aggregation that sums the models.
+    it); with ``with_scores``, ``s<id>`` is the model's own score.  Copies of
+    a dump row carry the same score, so taking one value per model (``max``)
+    counts a repeated row once, inside the same single aggregation that sums
+    the models.
     """
     models = counting_model_ids(inputs)
     rows = weighted_entries(inputs)
