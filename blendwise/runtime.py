@@ -45,8 +45,9 @@ def collect_small(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) ->
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests), a private folder is
-    created and set as the checkpoint folder, so ``DataFrame.checkpoint`` works.
+    When the session names none, a local session (tests, a laptop) gets a
+    private folder, set as the checkpoint folder so ``DataFrame.checkpoint``
+    works; on a cluster that is an error, since executors could not share it.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -54,6 +55,8 @@ def work_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="blendwise-work-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
