@@ -175,3 +175,29 @@ def commit_version(state: DataFrame, root: str, version: int) -> DataFrame:
         spark.createDataFrame([(version, int(obs.get["rows"]))], COMMITS_SCHEMA) \
             .write.mode("append").parquet(f"{root}/_commits")
     return read_version(spark, root, version)
+
+
+def list_churn(before: DataFrame, after: DataFrame, k: int = 200) -> DataFrame:
+    """How each seed's served list changed between two snapshots.
+
+    ``before`` and ``after`` are snapshot pair rows (product, seed_id,
+    candidate_id, score).  Served lists are the positive pairs, best ``k`` per
+    seed.  One row per (product, seed) served on either side: added, dropped
+    and kept candidates, the mean absolute rank move of the kept ones, and the
+    Jaccard index of the two candidate sets.
+    """
+    from blendwise.operators.blend import rank_within_seed, served_filter
+
+    def served(df: DataFrame, tag: str) -> DataFrame:
+        return (rank_within_seed(df.where(served_filter()), k)
+                .select("product", "seed_id", "candidate_id", F.col("rank").alias(f"rank_{tag}")))
+
+    both = served(before, "before").join(served(after, "after"), ["product", "seed_id", "candidate_id"],
+                                         "full_outer")
+    kept = F.col("rank_before").isNotNull() & F.col("rank_after").isNotNull()
+    out = both.groupBy("product", "seed_id").agg(
+        F.count_if(F.col("rank_before").isNull()).alias("added"),
+        F.count_if(F.col("rank_after").isNull()).alias("dropped"),
+        F.count_if(kept).alias("kept"),
+        F.avg(F.when(kept, F.abs(F.col("rank_after") - F.col("rank_before")))).alias("mean_rank_move"))
+    return out.withColumn("jaccard", F.col("kept") / (F.col("added") + F.col("dropped") + F.col("kept")))
