@@ -4,7 +4,6 @@ and the shape of the physical plan."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from blendwise.operators import blend as B
 from blendwise.operators.config import Config

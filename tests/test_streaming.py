@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from blendwise.operators import feedback as FB
 from blendwise.sources.tables import FEEDBACK_LOG
