@@ -13,15 +13,18 @@ Plan (one scan of the dump for all products)::
 
     dump --filter usable scores--> explode candidate prefixes
          --broadcast hash join counting strategy terms-->  (product, model, seed, cand, w*score)
-         --left semi join catalog on (class, seed)-->        AQE: broadcast if small, else
-                                                             shuffle join with skew splitting
          --hash aggregate (product, seed, cand)-->           partial aggregation map-side;
                                                              one max() per model removes
                                                              repeated dump rows
+         --left semi join catalog on (class, seed)-->        AQE: broadcast if small, else
+                                                             shuffle join with skew splitting
          --sum / W-->  blended pairs
 
-The aggregation key includes the candidate, so a seed holding a third of all
-rows is still spread over many tasks.  Ranking then uses a top-k window, which
+The raw entries are shuffled once, already combined map-side; the catalog
+restriction runs on the aggregated pairs, so a catalog too large to broadcast
+costs a shuffle of pairs, not of raw entries.  The aggregation key includes
+the candidate, so a seed holding a third of all rows is still spread over
+many tasks.  Ranking then uses a top-k window, which
 Spark plans as a partial per-partition limit before the shuffle on
 (product, seed): at most k rows per seed and map task cross the network.
 """
@@ -80,10 +83,13 @@ def counting_terms(inputs: BlendInputs) -> DataFrame:
         "product", "entity_class", "model_id", "weight", "total_weight", "input_prefix")
 
 
-def weighted_entries(inputs: BlendInputs) -> DataFrame:
+def weighted_entries(inputs: BlendInputs, restrict_catalog: bool = True) -> DataFrame:
     """Dump rows matched to every (product, counting model) whose prefix starts
     their key, restricted to catalog seeds, with the weighted score.
 
+    With ``restrict_catalog=False`` the catalog restriction is left to the
+    caller (the blend applies it after aggregating, on far fewer rows).
+
     Columns: product, entity_class, model_id, seed_id, candidate_id,
     total_weight, wscore (weight x score), model_score, weight.
     """
@@ -97,7 +103,8 @@ def weighted_entries(inputs: BlendInputs) -> DataFrame:
         "total_weight",
         (F.col("weight") * F.col("score")).alias("wscore"),
         F.col("score").alias("model_score"), "weight")
-    rows = rows.join(inputs.catalog, ["entity_class", "seed_id"], "left_semi")
+    if restrict_catalog:
+        rows = rows.join(inputs.catalog, ["entity_class", "seed_id"], "left_semi")
     if inputs.seeds is not None:
         rows = rows.join(inputs.seeds.select("product", "seed_id"), ["product", "seed_id"], "left_semi")
     return rows
@@ -122,7 +129,7 @@ def blend_by_model(inputs: BlendInputs, with_scores: bool = False) -> tuple[Data
     the models.
     """
     models = counting_model_ids(inputs)
-    rows = weighted_entries(inputs)
+    rows = weighted_entries(inputs, restrict_catalog=False)
     aggs = [F.max(F.when(F.col("model_id") == m, F.col("wscore"))).alias(per_model_column(m))
             for m in models]
     if with_scores:
@@ -130,7 +137,12 @@ def blend_by_model(inputs: BlendInputs, with_scores: bool = False) -> tuple[Data
                  for m in models]
     grouped = rows.groupBy("product", "seed_id", "candidate_id").agg(
         F.max("total_weight").alias("total_weight"), *aggs)
-    return grouped, models
+    classes = F.broadcast(inputs.entries.sparkSession.createDataFrame(
+        sorted({(r[0], r[7]) for r in inputs.terms}), "product string, entity_class string"))
+    restricted = (grouped.join(classes, "product")
+                  .join(inputs.catalog, ["entity_class", "seed_id"], "left_semi")
+                  .drop("entity_class"))
+    return restricted, models
 
 
 def blend(inputs: BlendInputs) -> DataFrame:
@@ -173,29 +185,30 @@ def rank_within_seed(df: DataFrame, k: int | None = None, rank_col: str = "rank"
     return ranked
 
 
-def output_keys(strategy: DataFrame) -> DataFrame:
+def output_keys(inputs: BlendInputs) -> DataFrame:
     """Each blended product's output key prefix (configuration-sized, broadcast)."""
-    return F.broadcast(strategy.select("product", "output_prefix").distinct())
+    rows = sorted({(r[0], r[6]) for r in inputs.terms})
+    return F.broadcast(inputs.entries.sparkSession.createDataFrame(rows, "product string, output_prefix string"))
 
 
-def with_key(df: DataFrame, strategy: DataFrame) -> DataFrame:
+def with_key(df: DataFrame, inputs: BlendInputs) -> DataFrame:
     """Add ``key`` = product output prefix + seed id."""
-    return (df.join(output_keys(strategy), "product")
+    return (df.join(output_keys(inputs), "product")
             .withColumn("key", F.concat("output_prefix", "seed_id")).drop("output_prefix"))
 
 
-def serve(blended: DataFrame, strategy: DataFrame, k: int | None = DEFAULT_MAX_PER_SEED) -> DataFrame:
+def serve(blended: DataFrame, inputs: BlendInputs, k: int | None = DEFAULT_MAX_PER_SEED) -> DataFrame:
     """Served lists: positive scores, best ``k`` per seed, with rank and key.
 
     Columns: product, seed_id, candidate_id, score, rank, key.
     """
     served = rank_within_seed(blended.where(served_filter()), k)
-    return with_key(served, strategy).select(*SERVED_COLUMNS)
+    return with_key(served, inputs).select(*SERVED_COLUMNS)
 
 
 def blend_products(inputs: BlendInputs, k: int | None = DEFAULT_MAX_PER_SEED) -> DataFrame:
     """Served lists of every product in ``inputs`` in one plan."""
-    return serve(blend(inputs), inputs.strategy, k)
+    return serve(blend(inputs), inputs, k)
 
 
 def contributions(inputs: BlendInputs, k: int | None = DEFAULT_MAX_PER_SEED) -> DataFrame:

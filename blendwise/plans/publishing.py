@@ -63,7 +63,7 @@ class WorkFolders:
 
 def blended_pairs(inputs: B.BlendInputs) -> DataFrame:
     """Every blended pair with its output key (the snapshot's content)."""
-    return B.with_key(B.blend(inputs), inputs.strategy)
+    return B.with_key(B.blend(inputs), inputs)
 
 
 def write_daily_snapshots(spark: SparkSession, tables_dir: str, folders: WorkFolders,
