@@ -115,8 +115,12 @@ def assignment_consistency(log: DataFrame, cfg: Config) -> DataFrame:
     """Per experiment, assigned arm (by the user hash) and the product whose
     source the event carries: events and users."""
     arms = arm_rows(cfg)
-    by_source = arms_by_source(cfg).select(
-        "experiment", "source", F.col("product").alias("logged_product")).dropDuplicates(["experiment", "source"])
+    sources = {p["product"]: p["source"] for p in cfg.products}
+    # One logged product per (experiment, source tag), from configuration.
+    pairs = {(r[0], sources.get(r[2])): r[2] for r in sorted(arms)}
+    by_source = cfg.spark.createDataFrame(
+        [(e, s, p) for (e, s), p in sorted(pairs.items(), key=str)],
+        "experiment string, source int, logged_product string")
     events = clean_events(log, ["user_id", "source", "event_type"]).where(F.col("user_id").isNotNull())
     tagged = events.join(F.broadcast(by_source), "source")
     exp = F.col("experiment")
