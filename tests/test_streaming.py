@@ -52,3 +52,25 @@ def test_hourly_rates_match_batch_rule(spark, tmp_path):
     h0, h1, h2 = T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2)
     assert got == sorted([(41, h0, 4, 1, 3), (None, h0, 1, 0, 1), (42, h1, 0, 1, 1), (41, h2, 0, 0, 1)], key=str)
     assert late == 1
+
+
+def test_request_stream_answers_each_request_once_across_restarts(spark, sf0001, tmp_path):
+    from blendwise.operators.config import Config
+    from blendwise.plans import experimentation
+    from blendwise.sources.tables import Tables
+    from blendwise.streaming import requests as SR
+
+    t = Tables(spark, sf0001)
+    cfg = Config.from_tables(t)
+    reqs = t.rec_requests.orderBy("requested_at").collect()
+    half = len(reqs) // 2
+    src, sink, ckpt = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    schema = t.rec_requests.schema
+    spark.createDataFrame(reqs[:half], schema).coalesce(1).write.parquet(f"{src}/part0")
+    SR.run_request_serving(spark, src + "/*", sink, ckpt, t.serving_state, cfg)
+    # The second file repeats a few requests of the first one.
+    spark.createDataFrame(reqs[half:] + reqs[half - 5:half], schema).coalesce(1).write.parquet(f"{src}/part1")
+    SR.run_request_serving(spark, src + "/*", sink, ckpt, t.serving_state, cfg)
+    SR.run_request_serving(spark, src + "/*", sink, ckpt, t.serving_state, cfg)
+    got = sorted(rows_of(SR.read_answers(spark, sink)))
+    assert got == sorted(rows_of(experimentation.arm_serving(spark, sf0001)))
