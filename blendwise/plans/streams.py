@@ -8,6 +8,8 @@ fresh folder under the session's shared work folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blendwise.operators.config import Config
@@ -16,12 +18,15 @@ from blendwise.sources.tables import Tables
 from blendwise.streaming import feedback as SF
 from blendwise.streaming import requests as SR
 
+log = logging.getLogger(__name__)
+
 
 def feedback_stream_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly views, clicks and users per source from the feedback stream."""
     work = fresh_dir(spark, "feedback-rates-stream")
-    SF.run_hourly_rates(spark, tables_dir, f"{work}/sink", f"{work}/checkpoint",
-                        glob="feedback_log.parquet")
+    late = SF.run_hourly_rates(spark, tables_dir, f"{work}/sink", f"{work}/checkpoint",
+                               glob="feedback_log.parquet")
+    log.info("feedback stream: %d late events left out", late)
     return SF.read_hourly_rates(spark, f"{work}/sink")
 
 
