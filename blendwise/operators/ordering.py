@@ -2,9 +2,8 @@
 
 ``row_number()`` over an unpartitioned window pulls every row into one task.
 Instead the rows are range-partitioned and sorted (a distributed sort), each
-row gets its position inside its partition, and the per-partition row counts
-(one number per partition, summed up on the driver) turn positions into
-global ordinals.
+row gets its position inside its partition, and the running sum of the
+per-partition row counts turns positions into global ordinals.
 
 The sorted data is checkpointed once to the shared work folder, so the
 partition contents used for the counts and for the positions are the same
@@ -13,10 +12,10 @@ even if an executor is lost and a task reruns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blendwise.runtime import collect_small, work_dir
+from blendwise.runtime import work_dir
 
 # monotonically_increasing_id() puts the partition id in the upper 31 bits and
 # the row position within the partition in the lower 33 bits.
@@ -27,19 +26,15 @@ def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "ordina
     """Sort ``df`` by ``order`` (ascending) and add a 1-based ``name`` column."""
     work_dir(df.sparkSession)
     cols = df.columns
-    ordered = (df.orderBy(*order)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    # One count per partition: as many rows as the sort has partitions.
-    counts = sorted((r["_part"], r["_n"]) for r in collect_small(
-        ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")), "partition counts"))
-    offsets_rows, running = [], 0
-    for p, n in counts:
-        offsets_rows.append((p, running))
-        running += n
-    offsets = df.sparkSession.createDataFrame(offsets_rows, "_part bigint, _offset bigint")
-    return (ordered.withColumn("_part", part)
-            .join(F.broadcast(offsets), "_part")
+    ordered = (df.orderBy(*order)
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint(eager=True)
+               .withColumn("_part", part))
+    # One count per partition: the running sum sees as many rows as the sort has partitions.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (ordered.join(F.broadcast(offsets), "_part")
             .select(*cols, (F.col("_offset") + pos + 1).cast("bigint").alias(name)))

@@ -4,7 +4,7 @@ the learning queries by their purpose."""
 from __future__ import annotations
 
 from blendwise.plans import blending, experimentation
-from conftest import duck, rows_of
+from row_checks import duck, rows_of
 
 CLEAN = """SELECT DISTINCT ON (event_id) event_id, user_id, source, item_id,
            lower(trim(event_type, ' ' || chr(9) || chr(13) || chr(10))) AS event_type, event_ts

@@ -9,7 +9,7 @@ from blendwise.operators import blend as B
 from blendwise.operators.config import Config
 from blendwise.plans import blending as Q
 from blendwise.plans.reference_sql import reference_sql
-from conftest import assert_same_rows, duck, rows_of
+from row_checks import assert_same_rows, duck, rows_of
 
 
 def make_config(spark, models, products, strategy, arms=()):
@@ -35,7 +35,7 @@ def catalog_df(spark, klass, ids):
 
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_served_lists_match_reference_sql(spark, sf):
-    from conftest import data_dir
+    from row_checks import data_dir
     d = data_dir(sf)
     expected = rows_of(duck(d).sql(reference_sql("served_lists")))
     actual = rows_of(Q.blend_all_products(spark, d))

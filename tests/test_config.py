@@ -6,7 +6,7 @@ import pytest
 
 from blendwise.operators.config import config_rejections, require_valid_product
 from blendwise.operators.experiments import arm_rows
-from conftest import rows_of
+from row_checks import rows_of
 from test_blend import make_config
 
 

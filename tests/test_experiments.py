@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from blendwise.operators import experiments as X
-from conftest import rows_of
+from row_checks import rows_of
 from test_blend import make_config
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from blendwise.operators import blend as B
 from blendwise.operators.incremental import changed_keys, reblend
-from conftest import rows_of
+from row_checks import rows_of
 from test_blend import catalog_df, entries_df, make_config
 
 

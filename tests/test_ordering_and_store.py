@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 
 from blendwise.operators.ordering import global_ordinal
 from blendwise.sources.store import fetch_lists, lists_to_publish, publish_lists
-from conftest import rows_of
+from row_checks import rows_of
 
 
 def test_global_ordinal_matches_sorted_order(spark):

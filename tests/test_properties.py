@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blendwise.operators import blend as B
-from conftest import rows_of, same_value
+from row_checks import rows_of, same_value
 from test_blend import catalog_df, entries_df, make_config
 
 SEEDS = ["s1", "s2", "s3", "x_y"]

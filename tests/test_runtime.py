@@ -6,7 +6,7 @@ import pytest
 
 from blendwise.functions.prefix import longest_prefix, rest_after
 from blendwise.runtime import TooLargeError, check_small, collect_small
-from conftest import rows_of
+from row_checks import rows_of
 
 
 def test_size_checks_refuse_large_tables(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blendwise.operators import serving as S
 from blendwise.operators import snapshots as N
 from blendwise.plans import publishing as P
-from conftest import rows_of
+from row_checks import rows_of
 
 
 def state_df(spark, rows):

@@ -9,7 +9,7 @@ import datetime as dt
 from blendwise.operators import feedback as FB
 from blendwise.sources.tables import FEEDBACK_LOG
 from blendwise.streaming import feedback as SF
-from conftest import rows_of
+from row_checks import rows_of
 
 T0 = dt.datetime(2026, 11, 1, 0, 0, 0)
 
