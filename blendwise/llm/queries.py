@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendwise.llm import exact_dedup, line_dedup, mixing, sharding
+from blendwise.llm import exact_dedup, jaccard_join, line_dedup, mixing, sharding
 from blendwise.llm.columns import n_words, text_of
 
 
@@ -40,3 +40,8 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select("doc_id", F.col("lines.total").alias("n_lines"),
                           F.col("lines.dropped").alias("n_dropped"),
                           F.sha2(text_of("text"), 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its number of 5-word shingles and its component of near copies."""
+    return jaccard_join.near_copies(documents_of(spark, tables_dir))
