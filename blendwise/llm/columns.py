@@ -6,6 +6,8 @@ Null text counts as empty text everywhere in this package.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def draw_of(key: str | Column, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also when ``use`` needs it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

@@ -30,13 +30,15 @@ from pyspark.sql import functions as F
 
 from blendwise.llm.columns import stored
 from blendwise.llm.components import components
-from blendwise.llm.words import chunks, mix, shingle_sets
+from blendwise.llm.words import chunks, mix, shingle_sets, spread
 
 WORDS = 5
 # Linked when 100 * intersection >= 80 * union.
 PERCENT = 80
 # The first count looks at this share of each document's hashes, smallest first.
 FIRST_LOOK = 0.25
+# Hashes are counted in ranges of about this many, each by one task.
+RANGE_ENTRIES, MIN_RANGES = 1_000_000, 32
 # Documents compared with each other in one block.
 BLOCK = 1000
 
@@ -88,13 +90,6 @@ def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += n
 
 
-def spread(first: np.ndarray, take: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the first ``take[i]`` elements of each group, and their groups."""
-    owner = np.repeat(np.arange(len(take)), take)
-    inner = np.arange(len(owner)) - np.repeat(np.cumsum(take) - take, take)
-    return first[owner] + inner, owner
-
-
 def packer(sets_of: Callable[[pa.RecordBatch], Iterator[Sets]], share: float, ranges: int):
     """Sends hashes to the task of their range, packed; one entry per hash and chunk.
 
@@ -161,8 +156,8 @@ def count_range(table: pa.Table) -> pa.Table:
 
 def shared_hashes(rows: DataFrame, sets_of, share: float, entries: int) -> DataFrame:
     """Per set key: ``shared``, at least the number of its looked-at hashes that other sets have, and ``weight``."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(2 * partitions, entries // 1_000_000)
+    # A set gets one count from each range with a hash of its own, so there are no more ranges than needed.
+    ranges = max(MIN_RANGES, entries // RANGE_ENTRIES)
     packed = rows.mapInArrow(packer(sets_of, share, ranges),
                              "range long, h binary, k binary, n binary, w binary, kind binary")
     return (packed.groupBy("range").applyInArrow(count_range, "key long, shared long, weight long")

@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendwise.llm import exact_dedup, jaccard_join, line_dedup, mixing, sharding
+from blendwise.llm import (
+    exact_dedup,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    mixing,
+    packing,
+    perplexity,
+    pieces,
+    quality,
+    sharding,
+)
 from blendwise.llm.columns import n_words, text_of
 
 
@@ -45,3 +58,51 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its number of 5-word shingles and its component of near copies."""
     return jaccard_join.near_copies(documents_of(spark, tables_dir))
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
+        return model.read()
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the piece ids of its text, and whether decoding them restores it."""
+    model = piece_model()
+    encoded = pieces.encode_texts(documents_of(spark, tables_dir).select("doc_id", "text"), model)
+    return pieces.round_trip(encoded, model).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that carry a license notice, and which."""
+    return licenses.scan_licenses(documents_of(spark, tables_dir), licenses.notices(spark))
+
+
+def text_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, counts that give junk away, and whether rules and perplexity band keep it."""
+    return perplexity.judge(documents_of(spark, tables_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "main_lang", "log_p")
+
+
+def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as rows of 2,048 token ids with segment lengths and position resets."""
+    ranks = packing.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(documents_of(spark, tables_dir), ranks)
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of the ids, whose labels no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def quality_ranking(spark: SparkSession, documents: DataFrame, tables_dir: str) -> quality.Ranking:
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return quality.train(documents, labels.where(~held_out()))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, a quality score learned from labels of other documents."""
+    docs = documents_of(spark, tables_dir).select("doc_id", "text")
+    scored = quality.with_score(docs, quality_ranking(spark, docs, tables_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -45,6 +45,13 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return known[:n]
 
 
+def spread(first: np.ndarray, take: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the first ``take[i]`` elements of each group, and their groups."""
+    owner = np.repeat(np.arange(len(take)), take)
+    inner = np.arange(len(owner)) - np.repeat(np.cumsum(take) - take, take)
+    return first[owner] + inner, owner
+
+
 @dataclass
 class Words:
     """Words of a chunk of texts: ``first[i]:first[i + 1]`` are those of text ``i``."""
@@ -55,11 +62,20 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    sums: np.ndarray  # running sums behind the hashes of any piece of the data
 
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def hash_of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of pieces of the data."""
+        return piece_hashes(self.sums, starts, ends)
+
+
+def piece_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(sums))[starts])
+
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of at most CHUNK_BYTES of text and 65,535 rows each."""
@@ -91,8 +107,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | begins))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
-    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, offsets, starts, ends, piece_hashes(sums, starts, ends), np.searchsorted(starts, offsets), sums)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
