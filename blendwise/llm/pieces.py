@@ -29,14 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from blendwise.llm.columns import free_name, text_of
+from blendwise.llm.columns import free_name
 from blendwise.llm.words import chunks, split_words, spread
 
 SPACE_MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 # Units a worker remembers before it starts anew.
-CACHE_UNITS = 400_000
+CACHE_UNITS = 150_000
 Back = tuple[int, int, float]  # piece (-1: unknown character), its length, score of the path
 
 
@@ -222,21 +222,29 @@ class Decoder:
 
 
 def encode_texts(documents: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """``documents`` with ``pieces``, the piece ids of the text; none for null and empty text."""
-    name = free_name(documents, "pieces")
+    """``documents`` with ``pieces``, the piece ids of the text, and ``restored``.
+
+    Null and empty text have no ids.  ``restored`` tells whether decoding the ids
+    gives back the text; only a text that holds the model's own space mark fails.
+    """
+    pieces = free_name(documents, "pieces")
+    restored = free_name(documents, "restored")
     at = documents.columns.index(text)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(shared.value)
+        decoder = Decoder(encoder.model)
         for batch in batches:
             for a, b in chunks(batch.column(at)):
                 part = batch.slice(a, b - a)
                 ids, first = encoder(part.column(at))
                 lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*batch.schema.names, name])
+                before = pc.fill_null(part.column(at), "").cast(pa.large_binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, pc.equal(decoder(ids, first), before)],
+                                                 [*batch.schema.names, pieces, restored])
 
-    schema = documents.select("*", F.array(F.lit(0)).alias(name)).schema
+    schema = documents.select("*", F.array(F.lit(0)).alias(pieces), F.lit(True).alias(restored)).schema
     return documents.mapInArrow(run, schema)
 
 
@@ -262,9 +270,3 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces: str = "pieces") -> D
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, name])
 
     return encoded.mapInArrow(run, encoded.select("*", F.lit("").alias(name)).schema)
-
-
-def round_trip(encoded: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """Adds ``restored``: whether decoding gives back the text."""
-    decoded = decode_pieces(encoded, model)
-    return decoded.withColumn("restored", F.col(decoded.columns[-1]) == text_of(text)).drop(decoded.columns[-1])

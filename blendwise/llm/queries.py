@@ -68,9 +68,8 @@ def piece_model(folder: str | None = None) -> bytes:
 
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the piece ids of its text, and whether decoding them restores it."""
-    model = piece_model()
-    encoded = pieces.encode_texts(documents_of(spark, tables_dir).select("doc_id", "text"), model)
-    return pieces.round_trip(encoded, model).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")
+    encoded = pieces.encode_texts(documents_of(spark, tables_dir).select("doc_id", "text"), piece_model())
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "restored")
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,8 +41,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encoded_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every document of the mix, checked by decoding them."""
-    model = queries.piece_model()
-    return pieces.round_trip(pieces.encode_texts(docs, model), model).select("doc_id", "source", "pieces", "restored")
+    return pieces.encode_texts(docs, queries.piece_model()).select("doc_id", "source", "pieces", "restored")
 
 
 STAGES = [
