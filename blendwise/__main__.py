@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     if not snapshots.committed_versions(spark, folders.serving):
         snapshots.init_commits(spark, folders.serving)
     publishing.run_daily(spark, args.tables, folders, args.run_date, publish_time, ttl)
-    print(f"published version {publish_time} under {folders.serving}")
+    print(f"published as of {publish_time} under {folders.serving}")
     return 0
 
 

@@ -70,7 +70,7 @@ ARMS_SCHEMA = T.StructType([
     T.StructField("hi", T.LongType()),
 ])
 
-_RATE = re.compile(r"^[0-9]+$")
+_RATE = re.compile(r"[0-9]+")
 
 
 def weight_of(value: float | None) -> float:
@@ -84,7 +84,7 @@ def output_prefix_of(template: str) -> str:
 
 def parse_rate(text: str | None) -> int | None:
     """An arm's rate text as a non-negative integer, or None if it is not one."""
-    if text is None or not _RATE.match(text):
+    if text is None or not _RATE.fullmatch(text):
         return None
     return int(text)
 

@@ -104,7 +104,7 @@ def sample_ratio(requests: DataFrame, cfg: Config) -> DataFrame:
            .withColumn("users", F.coalesce("users", F.lit(0)).cast("bigint"))
            .withColumn("n", F.sum("users").over(by_exp))
            .withColumn("expected", F.col("n") * F.col("rate") / F.col("total_rate")))
-    term = F.when(F.col("rate") > 0,
+    term = F.when(F.col("expected") > 0,
                   F.pow(F.col("users") - F.col("expected"), 2) / F.col("expected")).otherwise(0.0)
     return out.withColumn("chi_square", F.coalesce(F.sum(term).over(by_exp), F.lit(0.0))).select(
         "experiment", "arm_order", "users", "expected", "chi_square")

@@ -25,6 +25,7 @@ no-op, and an unrecorded (interrupted) version is simply rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,6 +50,7 @@ SNAPSHOT_SCHEMA = T.StructType(PAIR_SCHEMA.fields + [
 COMMITS_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("published", T.StringType()),
 ])
 
 
@@ -165,14 +167,29 @@ def compact(spark: SparkSession, root: str, initial: DataFrame, as_of: int, vers
                           root, version)
 
 
-def commit_version(state: DataFrame, root: str, version: int) -> DataFrame:
+def publish(spark: SparkSession, root: str, initial: DataFrame, what: str,
+            merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Commit ``merge`` of the newest serving version as the next one; return it as stored.
+
+    Versions are numbered in commit order, whatever the publish times.  ``what``
+    names the publish (products, run date and time): only a repeat of the same one
+    is skipped, and then the newest version is returned.
+    """
+    versions = committed_versions(spark, root)
+    log = spark.read.schema(COMMITS_SCHEMA).parquet(f"{root}/_commits") if versions else None
+    if log is not None and not log.where(F.col("published") == what).isEmpty():
+        return read_version(spark, root, versions[-1])
+    return commit_version(merge(current_state(spark, root, initial)), root, max(versions, default=0) + 1, what)
+
+
+def commit_version(state: DataFrame, root: str, version: int, published: str | None = None) -> DataFrame:
     """Write ``state`` as ``version`` unless it is already committed; return it as stored."""
     spark = state.sparkSession
     if version not in committed_versions(spark, root):
         obs = Observation("serving_rows")
         (state.select(*STATE_SCHEMA.fieldNames()).observe(obs, F.count(F.lit(1)).alias("rows"))
          .write.mode("overwrite").parquet(version_path(root, version)))
-        spark.createDataFrame([(version, int(obs.get["rows"]))], COMMITS_SCHEMA) \
+        spark.createDataFrame([(version, int(obs.get["rows"]), published)], COMMITS_SCHEMA) \
             .write.mode("append").parquet(f"{root}/_commits")
     return read_version(spark, root, version)
 

@@ -104,20 +104,18 @@ def run_daily(spark: SparkSession, tables_dir: str, folders: WorkFolders,
               initial_state: DataFrame | None = None) -> DataFrame:
     """Validate, blend, snapshot and publish; return the committed serving table.
 
-    The serving table starts from the newest version committed before this
-    publish (or ``initial_state``, by default the tables' ``serving_state``).
-    If this publish time is already committed, the run only refreshes the
-    snapshots and returns the committed table unchanged.
+    The serving table starts from the newest committed version (or
+    ``initial_state``, by default the tables' ``serving_state``).  If the same
+    products, run date and time are already published, the run only refreshes the
+    snapshots and returns the newest table.
     """
     t = Tables(spark, tables_dir)
     cfg = Config.from_tables(t)
     products = write_daily_snapshots(spark, tables_dir, folders, run_date, cfg=cfg)
-    base = N.current_state(spark, folders.serving,
-                           initial_state if initial_state is not None else t.serving_state,
-                           before=publish_time)
     pairs = N.read_snapshots(spark, folders.snapshots, products, run_date)
-    return N.commit_version(publish_pairs(base, pairs, publish_time, ttl, k),
-                            folders.serving, publish_time)
+    return N.publish(spark, folders.serving, initial_state if initial_state is not None else t.serving_state,
+                     f"{','.join(sorted(products))} of {run_date} at {publish_time}",
+                     lambda base: publish_pairs(base, pairs, publish_time, ttl, k))
 
 
 def refresh_product(spark: SparkSession, tables_dir: str, folders: WorkFolders, product: str,
@@ -175,9 +173,9 @@ def publish_written_snapshot(spark: SparkSession, tables_dir: str, folders: Work
     """Publish the snapshot of ``product`` and ``run_date`` found in ``folders``
     (failing if it does not exist) and return the live contents at the publish time."""
     pairs = N.read_snapshot(spark, folders.snapshots, product, run_date)
-    base = N.current_state(spark, folders.serving, Tables(spark, tables_dir).serving_state,
-                           before=publish_time)
-    state = N.commit_version(publish_pairs(base, pairs, publish_time, ttl), folders.serving, publish_time)
+    state = N.publish(spark, folders.serving, Tables(spark, tables_dir).serving_state,
+                      f"{product} of {run_date} at {publish_time}",
+                      lambda base: publish_pairs(base, pairs, publish_time, ttl))
     return S.live_view(state, publish_time)
 
 

@@ -1,8 +1,9 @@
 """Streaming queries over a folder of input tables.
 
-The feedback log and the request log are read as file streams (each table
-file is one arrival), processed to the end with an ``availableNow`` trigger,
-and the final sink contents are returned.  Checkpoints and sinks live in a
+The feedback log and the request log are read as file streams and processed to
+the end with an ``availableNow`` trigger; the final sink contents are returned.
+The files of a stored table are in no order of arrival, so all of them form one
+batch: no watermark can pass before the last file is read, and none is dropped.  Checkpoints and sinks live in a
 fresh folder under the session's shared work folder.
 """
 
@@ -21,11 +22,16 @@ from blendwise.streaming import requests as SR
 log = logging.getLogger(__name__)
 
 
+def table_path(tables_dir: str, table: str) -> str:
+    """A stored table as a stream source: the braces make it a pattern, which may be one file or a folder."""
+    return f"{tables_dir}/{{{table}.parquet}}"
+
+
 def feedback_stream_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly views, clicks and users per source from the feedback stream."""
     work = fresh_dir(spark, "feedback-rates-stream")
-    late = SF.run_hourly_rates(spark, tables_dir, f"{work}/sink", f"{work}/checkpoint",
-                               glob="feedback_log.parquet")
+    late = SF.run_hourly_rates(spark, table_path(tables_dir, "feedback_log"), f"{work}/sink",
+                               f"{work}/checkpoint", files_per_batch=None)
     log.info("feedback stream: %d late events left out", late)
     return SF.read_hourly_rates(spark, f"{work}/sink")
 
@@ -33,8 +39,8 @@ def feedback_stream_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feedback_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean feedback sink after streaming the whole log."""
     work = fresh_dir(spark, "feedback-dedupe-stream")
-    SF.run_clean_feedback(spark, tables_dir, f"{work}/sink", f"{work}/checkpoint",
-                          glob="feedback_log.parquet")
+    SF.run_clean_feedback(spark, table_path(tables_dir, "feedback_log"), f"{work}/sink",
+                          f"{work}/checkpoint", files_per_batch=None)
     return spark.read.parquet(f"{work}/sink")
 
 
@@ -43,6 +49,6 @@ def request_stream_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     cfg = Config.from_tables(t)
     work = fresh_dir(spark, "request-stream")
-    SR.run_request_serving(spark, tables_dir, f"{work}/sink", f"{work}/checkpoint",
-                           t.serving_state, cfg, glob="rec_requests.parquet")
+    SR.run_request_serving(spark, table_path(tables_dir, "rec_requests"), f"{work}/sink",
+                           f"{work}/checkpoint", t.serving_state, cfg, files_per_batch=None)
     return SR.read_answers(spark, f"{work}/sink")

@@ -11,12 +11,15 @@ that setting is missing (a local session) is a private folder created and set.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Largest number of rows a configuration table may have before it is treated as
 # data rather than configuration (and thus never broadcast or collected).
 MAX_CONFIG_ROWS = 100_000
@@ -27,10 +30,13 @@ class TooLargeError(ValueError):
 
 
 def check_small(df: DataFrame, what: str, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
-    """Return ``df`` broadcast-hinted after checking it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise TooLargeError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
+    """``df``, marked for broadcast if it has at most ``max_rows`` rows.
+
+    A larger one is left to the join strategy that its size calls for.
+    """
+    if df.limit(max_rows + 1).count() > max_rows:
+        log.info("%s has more than %d rows and is not broadcast", what, max_rows)
+        return df
     return F.broadcast(df)
 
 

@@ -33,10 +33,12 @@ WINDOW = "1 hour"
 
 
 def feedback_stream(spark: SparkSession, path: str, glob: str | None = None,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int | None = 1) -> DataFrame:
     """Feedback files under ``path`` as a stream (optionally only files
     matching ``glob``), a bounded number of files per micro-batch."""
-    reader = spark.readStream.schema(FEEDBACK_LOG).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(FEEDBACK_LOG)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
@@ -51,9 +53,10 @@ def clean_feedback_stream(events: DataFrame) -> DataFrame:
 
 
 def run_clean_feedback(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       glob: str | None = None) -> None:
+                       glob: str | None = None,
+          files_per_batch: int | None = 1) -> None:
     """Process every available feedback file into the clean sink, then stop."""
-    query = (clean_feedback_stream(feedback_stream(spark, source, glob))
+    query = (clean_feedback_stream(feedback_stream(spark, source, glob, files_per_batch))
              .writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
@@ -80,10 +83,11 @@ def _upsert_batch(sink: str):
 
 
 def run_hourly_rates(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     glob: str | None = None) -> int:
+                     glob: str | None = None,
+                     files_per_batch: int | None = 1) -> int:
     """Process every available feedback file into the hourly window sink,
     then stop.  Returns the number of late events left out in this run."""
-    events = feedback_stream(spark, source, glob).observe(
+    events = feedback_stream(spark, source, glob, files_per_batch).observe(
         "late_events", F.count_if(delay_micros() > F.lit(LATE_SECONDS * 1_000_000)).alias("late"))
     query = (hourly_counts(events).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)

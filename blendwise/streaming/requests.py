@@ -23,19 +23,22 @@ ANSWER_COLUMNS = ["request_id", "product", "source", "candidate_id", "score", "r
 
 
 def request_stream(spark: SparkSession, path: str, glob: str | None = None,
-                   files_per_batch: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(REC_REQUESTS).option("maxFilesPerTrigger", files_per_batch)
+                   files_per_batch: int | None = 1) -> DataFrame:
+    reader = spark.readStream.schema(REC_REQUESTS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
 def run_request_serving(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        state: DataFrame, cfg: Config, glob: str | None = None) -> None:
+                        state: DataFrame, cfg: Config, glob: str | None = None,
+          files_per_batch: int | None = 1) -> None:
     """Answer every available request file, then stop."""
     arms = X.arm_rows(cfg)
     valid = sorted({r[0] for r in arms})
-    requests = (request_stream(spark, source, glob)
+    requests = (request_stream(spark, source, glob, files_per_batch)
                 .where(F.col("user_id").isNotNull() & F.col("experiment").isin(*valid))
                 .withWatermark("requested_at", REPEAT_HORIZON)
                 .dropDuplicatesWithinWatermark(["request_id"]))

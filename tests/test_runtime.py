@@ -14,9 +14,14 @@ def test_size_checks_refuse_large_tables(spark):
     assert len(collect_small(df, "small", max_rows=50)) == 50
     with pytest.raises(TooLargeError):
         collect_small(df, "large", max_rows=49)
-    with pytest.raises(TooLargeError):
-        check_small(df, "large", max_rows=10)
-    assert check_small(df, "small", max_rows=50).count() == 50
+
+
+def test_only_small_tables_are_marked_for_broadcast(spark):
+    df = spark.range(50)
+    plan = lambda found: found._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan(check_small(df, "small", max_rows=50))
+    large = check_small(df, "large", max_rows=10)
+    assert "broadcast" not in plan(large) and large.count() == 50
 
 
 def test_longest_prefix_prefers_longer_and_needs_a_rest(spark):

@@ -133,6 +133,6 @@ def test_refresh_product_job_publishes_what_it_serves(spark, sf0001):
     folders = P.WorkFolders.fresh(spark, "refresh-product-test")
     served = P.refresh_product(spark, sf0001, folders, "sim_song_b")
     assert sorted(rows_of(served)) == sorted(rows_of(blending.blend_product(spark, sf0001, "sim_song_b")))
-    live = S.live_view(N.read_version(spark, folders.serving, P.PUBLISH_TIME), P.PUBLISH_TIME)
+    live = S.live_view(N.current_state(spark, folders.serving, served), P.PUBLISH_TIME)
     published = live.join(served.select("key").distinct(), "key", "left_semi")
     assert published.count() == served.count()
