@@ -1,13 +1,14 @@
-"""Command-line entry point for the scheduled jobs (run with spark-submit).
+"""Command-line entry point for the scheduled jobs.
 
-    spark-submit -m blendwise daily --tables <dir> --work <dir> [--run-date 2026-11-29]
-        [--publish-time <epoch s>] [--ttl <s>]
-    spark-submit -m blendwise validate --tables <dir>
+    python -m blendwise daily --tables <dir> --work <dir> [--run-date 2026-11-29]
+        [--publish-time <epoch s>] [--ttl <s>] [--product <name> [--existing]]
+    python -m blendwise validate --tables <dir>
 
 ``daily`` validates the configuration, blends every valid product, writes the
 dated snapshots under ``<work>/snapshots`` and commits a new serving version
 under ``<work>/serving``; rerunning it with the same arguments after a failure
-finishes the same run.  ``validate`` prints every rejected configuration item.
+finishes the same run.  ``--product`` does this for one product, and with
+``--existing`` publishes its snapshot of that date as written.  ``validate`` prints every rejected configuration item.
 """
 
 from __future__ import annotations
@@ -29,9 +30,13 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
     daily.add_argument("--publish-time", type=int, default=None)
     daily.add_argument("--ttl", type=int, default=None)
+    daily.add_argument("--product", help="this product only")
+    daily.add_argument("--existing", action="store_true", help="publish the product's written snapshot")
     validate = sub.add_parser("validate", help="list rejected configuration items")
     validate.add_argument("--tables", required=True)
     args = parser.parse_args(argv)
+    if args.command == "daily" and args.existing and not args.product:
+        parser.error("--existing needs --product")
 
     spark = build_session()
     from blendwise.operators.config import Config, config_rejections
@@ -48,7 +53,12 @@ def main(argv: list[str] | None = None) -> int:
     from blendwise.operators import snapshots
     if not snapshots.committed_versions(spark, folders.serving):
         snapshots.init_commits(spark, folders.serving)
-    publishing.run_daily(spark, args.tables, folders, args.run_date, publish_time, ttl)
+    if args.existing:
+        publishing.publish_written_snapshot(spark, args.tables, folders, args.product, args.run_date, publish_time, ttl)
+    elif args.product:
+        publishing.refresh_product(spark, args.tables, folders, args.product, args.run_date, publish_time, ttl)
+    else:
+        publishing.run_daily(spark, args.tables, folders, args.run_date, publish_time, ttl)
     print(f"published as of {publish_time} under {folders.serving}")
     return 0
 
