@@ -36,7 +36,7 @@ SPACE_MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 # Units a worker remembers before it starts anew.
-CACHE_UNITS = 150_000
+CACHE_UNITS = 600_000
 Back = tuple[int, int, float]  # piece (-1: unknown character), its length, score of the path
 
 
@@ -65,8 +65,8 @@ class PieceModel:
         self.longest = max(map(len, self.ids), default=1)
         self.texts = {i: t for t, i in self.ids.items()}
         self.unknown_score = min(self.scores.values(), default=0.0) - 10
-        # Ends of pieces: a longer piece can end where only these do.
-        self.tails = {text[i:] for text in self.ids for i in range(len(text))}
+        # Pieces and their ends, the latter without an id: a longer piece can end where only these do.
+        self.endings = {text[i:]: self.ids.get(text[i:], -1) for text in self.ids for i in range(len(text))}
         self.neighbours: dict[int, bool] = {}
 
     def __reduce__(self):
@@ -94,41 +94,52 @@ class PieceModel:
 
     def stand_together(self, a: int, b: int) -> bool:
         """Whether merging would leave pieces ``a`` and ``b`` side by side."""
-        if len(self.neighbours) > 2 * CACHE_UNITS:
+        if len(self.neighbours) > CACHE_UNITS:
             self.neighbours.clear()
         pair = [self.texts[a], self.texts[b]]
         known = self.neighbours[a << 32 | b] = self.merged(pair[0] + pair[1]) == pair
         return known
 
-    def last_piece(self, text: str, end: int, base: int, back: list[Back]) -> Back:
-        """The piece that ends the best path to ``end``; ``back`` has those of ``base`` and after."""
-        best: Back | None = None
-        for start in range(end - 1, max(base, end - self.longest) - 1, -1):
-            part = text[start:end]
-            piece = self.ids.get(part, -1)
-            if piece >= 0 or start == end - 1:
-                before = back[start - base]
-                if self.kind == UNIGRAM:
-                    score = before[2] + (self.unknown_score if piece < 0 else self.scores[part])
-                    if best is None or score > best[2]:
-                        best = piece, end - start, score
-                elif before[0] < 0 or piece < 0:
-                    return piece, end - start, 0.0
-                else:
-                    known = self.neighbours.get(before[0] << 32 | piece)
-                    if known or known is None and self.stand_together(before[0], piece):
-                        return piece, end - start, 0.0
-            if part not in self.tails:
+    def best_piece(self, text: str, end: int, base: int, back: list[Back]) -> Back:
+        """The piece that ends the path of the best score to ``end``; ``back`` has those of ``base`` and after."""
+        start = end - 1
+        piece = self.endings.get(text[start:end], -1)
+        score = self.unknown_score if piece < 0 else self.scores[text[start:end]]
+        best = piece, 1, back[start - base][2] + score
+        while start > base:
+            start -= 1
+            piece = self.endings.get(text[start:end])
+            if piece is None:
                 break
-        assert best, "every character is a piece or unknown"
+            if piece >= 0:
+                score = back[start - base][2] + self.scores[text[start:end]]
+                if score > best[2]:
+                    best = piece, end - start, score
         return best
 
+    def merged_piece(self, text: str, end: int, base: int, back: list[Back]) -> Back:
+        """The piece that ends the text up to ``end`` after merging."""
+        endings, neighbours = self.endings, self.neighbours
+        for start in range(end - 1, base - 1, -1):
+            piece = endings.get(text[start:end])
+            if piece is None:
+                break
+            if piece >= 0:
+                before = back[start - base][0]
+                if before < 0:
+                    return piece, end - start, 0.0
+                known = neighbours.get(before << 32 | piece)
+                if known or known is None and self.stand_together(before, piece):
+                    return piece, end - start, 0.0
+        return -1, 1, 0.0
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text as it stands, without the space put before whole texts."""
         ids: list[int] = []
         base, back = 0, [(-1, 0, 0.0)]
+        last_piece = self.best_piece if self.kind == UNIGRAM else self.merged_piece
         for end in range(1, len(text) + 1):
-            back.append(self.last_piece(text, end, base, back))
+            back.append(last_piece(text, end, base, back))
             if end - base >= 4 * self.longest or end == len(text):
                 # Boundaries that later pieces can start from; replace the last by the one before it until one is left.
                 open_ = {end} if end == len(text) else set(range(end - self.longest + 1, end + 1))
