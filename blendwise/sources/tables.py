@@ -93,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "experiment_arms": EXPERIMENT_ARMS,
     "catalog_lines": CATALOG_LINES,
     "score_entries": SCORE_ENTRIES,
+    "score_entries_previous": SCORE_ENTRIES,
     "serving_state": SERVING_STATE,
     "feedback_log": FEEDBACK_LOG,
     "user_affinity": USER_AFFINITY,

@@ -13,7 +13,7 @@ import os
 import duckdb
 
 TABLES = ["model_registry", "product_config", "strategy_weights", "experiment_arms",
-          "catalog_lines", "score_entries", "serving_state", "feedback_log", "user_affinity",
+          "catalog_lines", "score_entries", "score_entries_previous", "serving_state", "feedback_log", "user_affinity",
           "rec_requests"]
 
 
