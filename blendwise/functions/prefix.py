@@ -1,8 +1,8 @@
 """Longest-prefix matching of keys against a configuration-sized prefix list.
 
 The prefixes come from configuration (a handful of models or products), so
-they are folded into ``CASE`` expressions, longest prefix first: matching is a
-pure projection with no join and no shuffle, and stays in generated code.
+they are folded into one constant map per prefix length, longest first: matching
+is a pure projection with no join and no shuffle, and stays in generated code.
 """
 
 from __future__ import annotations
@@ -12,10 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# More prefixes than this would make the expression too large to compile well;
-# a configuration never comes close.
-MAX_PREFIXES = 1_000
-
 
 def longest_prefix(key: Column, prefixes: Sequence[tuple[str, dict]],
                    types: dict[str, str]) -> dict[str, Column]:
@@ -26,17 +22,30 @@ def longest_prefix(key: Column, prefixes: Sequence[tuple[str, dict]],
     field (typed by ``types``) plus ``prefix_length`` to a column that is null
     when no prefix matches.  Equal prefixes keep their listed order.
     """
-    if len(prefixes) > MAX_PREFIXES:
-        raise ValueError(f"too many prefixes ({len(prefixes)}) for one expression")
-    ordered = sorted(enumerate(prefixes), key=lambda ip: (-len(ip[1][0]), ip[0]))
-    cols = {name: F.lit(None).cast(t) for name, t in types.items()}
-    cols["prefix_length"] = F.lit(None).cast("int")
-    for _, (prefix, payload) in reversed(ordered):
-        hit = key.startswith(F.lit(prefix)) & (F.length(key) > F.lit(len(prefix)))
-        for name, t in types.items():
-            cols[name] = F.when(hit, F.lit(payload[name]).cast(t)).otherwise(cols[name])
-        cols["prefix_length"] = F.when(hit, F.lit(len(prefix))).otherwise(cols["prefix_length"])
-    return cols
+    by_length: dict[int, dict[str, dict]] = {}
+    for prefix, payload in prefixes:
+        by_length.setdefault(len(prefix), {}).setdefault(prefix, payload)
+
+    def found(n: int) -> Column:
+        entries = [F.struct(*(F.lit(payload[name]).cast(t).alias(name) for name, t in types.items()),
+                            F.lit(n).alias("prefix_length")) for payload in by_length[n].values()]
+        rows = F.map_from_arrays(F.array(*map(F.lit, by_length[n])), F.array(*entries))
+        return F.when(F.length(key) > n, F.try_element_at(rows, F.substring(key, 1, n)))
+
+    none = F.lit(None).cast("struct<" + ",".join(f"{c}:{t}" for c, t in {**types, "prefix_length": "int"}.items()) + ">")
+    longest = F.coalesce(*(found(n) for n in sorted(by_length, reverse=True)), none)
+    return {name: longest[name] for name in [*types, "prefix_length"]}
+
+
+def starts_with_any(key: Column, prefixes: Sequence[str]) -> Column:
+    """Whether ``key`` starts with one of ``prefixes``, in a form that Parquet scans can use.
+
+    The conditions are paired up as a tree, so many prefixes make no deep expression.
+    """
+    if len(prefixes) < 2:
+        return key.startswith(prefixes[0]) if prefixes else F.lit(False)
+    half = len(prefixes) // 2
+    return starts_with_any(key, prefixes[:half]) | starts_with_any(key, prefixes[half:])
 
 
 def rest_after(key: Column, prefix_length: Column) -> Column:

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendwise.functions.keys import member_text
+from blendwise.functions.prefix import starts_with_any
 from blendwise.operators.config import STRATEGY_SCHEMA, Config
 from blendwise.runtime import MAX_CONFIG_ROWS, TooLargeError
 from blendwise.sources.catalog import seed_catalog
@@ -95,7 +96,9 @@ def weighted_entries(inputs: BlendInputs, restrict_catalog: bool = True) -> Data
     """
     terms = counting_terms(inputs)
     lengths = sorted({len(r[5]) for r in inputs.counting}, reverse=True)
-    entries = inputs.entries.where(usable_score()).select("key", "member", "score")
+    # The scan skips what no counting model of these products wrote.
+    needed = starts_with_any(F.col("key"), sorted({r[5] for r in inputs.counting}))
+    entries = inputs.entries.where(needed & usable_score()).select("key", "member", "score")
     matched = match_prefixes(entries, terms, prefix_col="input_prefix", lengths=lengths)
     rows = matched.select(
         "product", "entity_class", "model_id", "seed_id",

@@ -45,7 +45,7 @@ def clean_events(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def write_clean_events(events: DataFrame, path: str) -> None:
     """Write cleaned events partitioned by their UTC event date."""
     (events.withColumn("event_date", utc_day(F.col("event_ts")))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(path))
 
 

@@ -126,7 +126,7 @@ def write_ingested(tables: Tables, out: str) -> None:
     """Write ``<out>/scores`` (typed, partitioned by model) and
     ``<out>/quarantine`` (raw rows with a reason)."""
     scores, quarantine = ingest_scores(tables.score_entries, tables.model_registry)
-    scores.write.mode("overwrite").partitionBy("model_id").parquet(f"{out}/scores")
+    scores.hint("rebalance", "model_id").write.mode("overwrite").partitionBy("model_id").parquet(f"{out}/scores")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
 
 

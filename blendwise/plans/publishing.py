@@ -66,6 +66,14 @@ def blended_pairs(inputs: B.BlendInputs) -> DataFrame:
     return B.with_key(B.blend(inputs), inputs)
 
 
+def stored_pairs(inputs: B.BlendInputs) -> DataFrame:
+    """The blended pairs written once, for plans that read them more than once."""
+    spark = inputs.entries.sparkSession
+    path = fresh_dir(spark, "blended-pairs")
+    blended_pairs(inputs).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_daily_snapshots(spark: SparkSession, tables_dir: str, folders: WorkFolders,
                           run_date: dt.date = RUN_DATE, products: list[str] | None = None,
                           cfg: Config | None = None) -> list[str]:
@@ -191,7 +199,7 @@ def serving_replace(spark: SparkSession, tables_dir: str, publish_time: int = PU
     replacing every touched key, written as a new version and read back."""
     _, inputs = _blend_all(spark, tables_dir)
     folders = WorkFolders.fresh(spark, "serving-replace")
-    merged = publish_pairs(Tables(spark, tables_dir).serving_state, blended_pairs(inputs),
+    merged = publish_pairs(Tables(spark, tables_dir).serving_state, stored_pairs(inputs),
                            publish_time, ttl)
     state = N.commit_version(merged, folders.serving, publish_time)
     return state.select("key", F.col("member").cast("string").alias("member"), "score", "expires_at")
@@ -205,7 +213,7 @@ def serving_live_view(spark: SparkSession, tables_dir: str, as_of: int = PUBLISH
 def publish_preview(spark: SparkSession, tables_dir: str, publish_time: int = PUBLISH_TIME) -> DataFrame:
     """Dry run: per touched key, members added, removed and kept by the publish."""
     _, inputs = _blend_all(spark, tables_dir)
-    pairs = blended_pairs(inputs)
+    pairs = stored_pairs(inputs)
     touched = pairs.select("product", "seed_id", "key").distinct()
     new = served_from_pairs(pairs).select("key", F.col("candidate_id").alias("member"),
                                           F.lit(True).alias("in_new"))

@@ -40,7 +40,13 @@ def test_no_cartesian_nested_loop_or_python(spark, sf0001, query):
 def test_blend_scan_reads_only_needed_columns_with_pushed_filter(spark, sf0001):
     df = blending.blend_all_products(spark, sf0001)
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(score)]" in text
+    assert "StringStartsWith(key," in text.split("PushedFilters: [")[1] and "isnotnull(score" in text
     assert "ReadSchema: struct<key:string,member:binary,score:double>" in text
     # Top-k is planned as a group limit ahead of the shuffle.
     assert "WindowGroupLimit" in text
+
+
+def test_one_products_scan_skips_other_models(spark, sf0001):
+    text = plan_of(blending.blend_product(spark, sf0001))
+    pushed = text[text.index("score_entries"):].split("PushedFilters: [")[1].split("]")[0]
+    assert "StringStartsWith(key," in pushed

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from blendwise.functions.prefix import longest_prefix, rest_after
 from blendwise.runtime import TooLargeError, check_small, collect_small
@@ -25,9 +26,14 @@ def test_only_small_tables_are_marked_for_broadcast(spark):
 
 
 def test_longest_prefix_prefers_longer_and_needs_a_rest(spark):
-    from pyspark.sql import functions as F
     keys = spark.createDataFrame([("cobuy_cf_v2_1",), ("cobuy_cf_1",), ("cobuy_cf_",), ("other_1",)], "key string")
     cols = longest_prefix(F.col("key"), [("cobuy_cf_", {"m": 31}), ("cobuy_cf_v2_", {"m": 38})], {"m": "int"})
     got = rows_of(keys.select("key", cols["m"], rest_after(F.col("key"), cols["prefix_length"])))
     assert sorted(got) == sorted([("cobuy_cf_v2_1", 38, "1"), ("cobuy_cf_1", 31, "1"),
                                   ("cobuy_cf_", None, None), ("other_1", None, None)])
+
+
+def test_longest_prefix_takes_thousands_of_prefixes(spark):
+    cols = longest_prefix(F.col("key"), [(f"m{i}_", {"m": i}) for i in range(3000)], {"m": "int"})
+    keys = spark.createDataFrame([("m2999_7",), ("m1_",), ("n",)], "key string")
+    assert [r[0] for r in keys.select(cols["m"]).collect()] == [2999, None, None]
