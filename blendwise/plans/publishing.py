@@ -27,7 +27,7 @@ from blendwise.operators import serving as S
 from blendwise.operators import snapshots as N
 from blendwise.operators.config import Config, output_prefix_of, require_valid_product
 from blendwise.runtime import fresh_dir
-from blendwise.sources.tables import Tables
+from blendwise.sources.tables import SCHEMAS, Tables
 
 # Defaults of the daily run: the run date, the publish time (epoch seconds,
 # 2026-11-29 00:00 UTC) and the list lifetime.
@@ -76,10 +76,10 @@ def stored_pairs(inputs: B.BlendInputs) -> DataFrame:
 
 def write_daily_snapshots(spark: SparkSession, tables_dir: str, folders: WorkFolders,
                           run_date: dt.date = RUN_DATE, products: list[str] | None = None,
-                          cfg: Config | None = None) -> list[str]:
+                          cfg: Config | None = None, instead: dict[str, DataFrame] | None = None) -> list[str]:
     """Validate, blend and snapshot every valid product (or ``products``);
     return the products written."""
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, instead)
     cfg = cfg or Config.from_tables(t)
     for p in products or []:
         require_valid_product(cfg, p)
@@ -109,17 +109,18 @@ def publish_pairs(state: DataFrame, pairs: DataFrame, publish_time: int = PUBLIS
 def run_daily(spark: SparkSession, tables_dir: str, folders: WorkFolders,
               run_date: dt.date = RUN_DATE, publish_time: int = PUBLISH_TIME,
               ttl: int = TTL_SECONDS, k: int = B.DEFAULT_MAX_PER_SEED,
-              initial_state: DataFrame | None = None) -> DataFrame:
+              initial_state: DataFrame | None = None, instead: dict[str, DataFrame] | None = None) -> DataFrame:
     """Validate, blend, snapshot and publish; return the committed serving table.
 
     The serving table starts from the newest committed version (or
     ``initial_state``, by default the tables' ``serving_state``).  If the same
     products, run date and time are already published, the run only refreshes the
-    snapshots and returns the newest table.
+    snapshots and returns the newest table.  ``instead`` names tables read from
+    elsewhere, such as catalogs kept as text files or the dump of another day.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, instead)
     cfg = Config.from_tables(t)
-    products = write_daily_snapshots(spark, tables_dir, folders, run_date, cfg=cfg)
+    products = write_daily_snapshots(spark, tables_dir, folders, run_date, cfg=cfg, instead=instead)
     pairs = N.read_snapshots(spark, folders.snapshots, products, run_date)
     return N.publish(spark, folders.serving, initial_state if initial_state is not None else t.serving_state,
                      f"{','.join(sorted(products))} of {run_date} at {publish_time}",
@@ -128,16 +129,37 @@ def run_daily(spark: SparkSession, tables_dir: str, folders: WorkFolders,
 
 def refresh_product(spark: SparkSession, tables_dir: str, folders: WorkFolders, product: str,
                     run_date: dt.date = RUN_DATE, publish_time: int = PUBLISH_TIME,
-                    ttl: int = TTL_SECONDS) -> DataFrame:
+                    ttl: int = TTL_SECONDS, instead: dict[str, DataFrame] | None = None) -> DataFrame:
     """The one-product job: reject an invalid product before any score is
     read, write its dated snapshot (every pair, uncapped), publish its served
     lists with the expiry, and return the served lists as published."""
-    write_daily_snapshots(spark, tables_dir, folders, run_date, products=[product])
+    write_daily_snapshots(spark, tables_dir, folders, run_date, products=[product], instead=instead)
     publish_written_snapshot(spark, tables_dir, folders, product, run_date, publish_time, ttl)
     pairs = N.read_snapshot(spark, folders.snapshots, product, run_date)
     return served_from_pairs(pairs).select("product", "seed_id", "candidate_id", "score", "rank", "key")
 
 
+def midnight(day: dt.date) -> int:
+    """The first second of a day (UTC), in epoch seconds."""
+    return int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+
+
+def backfill(spark: SparkSession, tables_dir: str, folders: WorkFolders, dumps: dict[dt.date, str],
+             ttl: int = TTL_SECONDS, product: str | None = None, instead: dict[str, DataFrame] | None = None) -> None:
+    """Catch up missed daily runs, oldest first, each from its own score dump.
+
+    ``dumps`` maps run dates to Parquet paths.  A run publishes as of its date's
+    midnight into what the run before left, so lists that only an earlier run
+    touches keep that run's expiry.  Runs already published change nothing.
+    """
+    for run_date, path in sorted(dumps.items()):
+        day = {**(instead or {}), "score_entries": spark.read.schema(SCHEMAS["score_entries"]).parquet(path)}
+        if product:
+            refresh_product(spark, tables_dir, folders, product, run_date, midnight(run_date), ttl, day)
+        else:
+            run_daily(spark, tables_dir, folders, run_date, midnight(run_date), ttl, instead=day)
+
+
 # -- query functions ----------------------------------------------------------
 
 def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE,

@@ -7,11 +7,14 @@ are different ids.  Empty lines are not ids, and a repeated line is one id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blendwise.functions.events import WHITESPACE
+from blendwise.functions.keys import ENTITY_CLASSES
 
 TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
@@ -19,13 +22,18 @@ TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 def read_catalog_text(spark: SparkSession, path: str, entity_class: str) -> DataFrame:
     """Read a plain-text catalog (one id per line) as ``catalog_lines`` rows.
 
-    Only ``\\n`` separates lines, so a carriage return before it stays part of the
-    line, as it is stored.
+    A line feed or a carriage return ends a line; nothing else is trimmed.
     """
-    return (spark.read.schema(TEXT_SCHEMA).option("lineSep", "\n").text(path)
+    return (spark.read.schema(TEXT_SCHEMA).text(path)
             .select(F.lit(entity_class).alias("entity_class"), F.col("value").alias("line")))
 
 
+def read_catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogs of all entity classes, each in ``<folder>/<class>.txt``, as ``catalog_lines`` rows."""
+    return reduce(DataFrame.unionByName, (
+        read_catalog_text(spark, f"{folder.rstrip('/')}/{c}.txt", c) for c in ENTITY_CLASSES))
+
+
 def catalog_ids(catalog_lines: DataFrame) -> DataFrame:
     """Distinct non-empty ids per class.  Columns: entity_class, entity_id."""
     return (catalog_lines.where(F.col("line") != "")

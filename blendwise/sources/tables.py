@@ -111,13 +111,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the input tables of one data folder."""
+    """Lazy accessors for the input tables of one data folder.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``instead`` gives tables that come from elsewhere, by name.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, instead: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.instead = instead or {}
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in SCHEMAS and name in self.instead:
+            return self.instead[name]
         if name in SCHEMAS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)

@@ -6,6 +6,7 @@ import pytest
 
 from blendwise.__main__ import main
 from blendwise.operators import snapshots as N
+from blendwise.sources.tables import read_table, table_path
 
 
 def test_commands_publish(spark, sf0001, tmp_path, capsys):
@@ -18,3 +19,19 @@ def test_commands_publish(spark, sf0001, tmp_path, capsys):
     assert N.committed_versions(spark, str(tmp_path / "serving")) == [1, 2, 3]
     with pytest.raises(SystemExit):
         main(["daily", *where, "--existing"])
+
+
+def test_backfill_runs_missed_days_once(spark, sf0001, tmp_path):
+    lines = read_table(spark, sf0001, "catalog_lines")
+    for c in ("song", "album", "singer"):
+        lines.where(lines.entity_class == c).select("line").write.text(str(tmp_path / f"{c}.txt"))
+    day = ["--tables", sf0001, "--work", str(tmp_path), "--catalogs", str(tmp_path)]
+    first = ["--dump", f"2026-11-28={table_path(sf0001, 'score_entries_previous')}"]
+    second = ["--dump", f"2026-11-29={table_path(sf0001, 'score_entries')}"]
+    serving = str(tmp_path / "serving")
+    # Given in any order, runs go by date; days already published are not published again.
+    assert main(["backfill", *day, *second, *first]) == 0
+    assert main(["backfill", *day, *second]) == 0
+    assert N.committed_versions(spark, serving) == [1, 2]
+    assert main(["backfill", *day, *first, "--product", "sim_album"]) == 0
+    assert N.committed_versions(spark, serving) == [1, 2, 3]

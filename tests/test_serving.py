@@ -102,11 +102,11 @@ def test_committed_version_is_not_rewritten(spark, tmp_path):
 def test_catalog_text_round_trip(spark, tmp_path):
     from blendwise.sources.catalog import catalog_ids, catalog_quality, read_catalog_text
     path = tmp_path / "song.txt"
-    # Raw lines with a repeat, padding, a carriage return and an empty line.
-    path.write_bytes(b"1\n2\n2\n 3\n3\n4\r\n\n")
+    # Raw lines with a repeat, padding, an empty line and both ways to end a line.
+    path.write_bytes(b"1\n2\n2\n 3\n3\n4\r\n\n5\r6\n")
     lines = read_catalog_text(spark, str(path), "song")
-    assert sorted(r[1] for r in rows_of(catalog_ids(lines))) == [" 3", "1", "2", "3", "4\r"]
-    assert rows_of(catalog_quality(lines)) == [("song", 7, 5, 1, 1, 2, 1)]
+    assert sorted(r[1] for r in rows_of(catalog_ids(lines))) == [" 3", "1", "2", "3", "4", "5", "6"]
+    assert rows_of(catalog_quality(lines)) == [("song", 9, 7, 1, 1, 1, 1)]
 
 
 def test_compact_drops_expired_rows_into_a_new_version(spark, tmp_path):
