@@ -57,13 +57,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("--existing needs --product")
 
     spark = build_session()
-    from blendwise.operators.config import Config, config_rejections
+    from blendwise.operators.config_checks import rejections
     from blendwise.plans import publishing
     from blendwise.sources.catalog import read_catalog_folder
     from blendwise.sources.tables import Tables
 
     if args.command == "validate":
-        for row in config_rejections(Config.from_tables(Tables(spark, args.tables))).collect():
+        for row in rejections(Tables(spark, args.tables)).collect():
             print(f"{row['item_type']}\t{row['item_id']}\t{row['reason']}")
         return 0
     ttl = args.ttl if args.ttl is not None else publishing.TTL_SECONDS

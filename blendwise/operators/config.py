@@ -43,12 +43,6 @@ from blendwise.sources.tables import Tables
 # A missing strategy weight means weight 1.
 DEFAULT_WEIGHT = 1.0
 
-REJECTIONS_SCHEMA = T.StructType([
-    T.StructField("item_type", T.StringType()),
-    T.StructField("item_id", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-
 STRATEGY_SCHEMA = T.StructType([
     T.StructField("product", T.StringType()),
     T.StructField("model_id", T.IntegerType()),
@@ -218,30 +212,6 @@ class Config:
         return out
 
 
-def config_rejections(cfg: Config) -> DataFrame:
-    """Every rejected product and experiment with its reasons.
-
-    Columns: item_type, item_id, reason.
-    """
-    rows = [("product", p, r) for p, rs in cfg.product_reasons().items() for r in rs]
-    rows += [("experiment", e, r) for e, rs in cfg.experiment_reasons().items() for r in rs]
-    return cfg.spark.createDataFrame(rows, REJECTIONS_SCHEMA)
-
-
-def resolve_strategy(cfg: Config) -> DataFrame:
-    """Each valid product's strategy as the per-model terms of its blend.
-
-    One row per (product, model_id): ``weight`` sums the model's strategy rows
-    (missing weight = 1), ``total_weight`` sums all of the product's rows, and
-    ``counts`` says whether the model contributes (weight above 0, a sorted
-    set, and a template whose placeholder matches the product's class).  A
-    model that does not count still adds its weight to ``total_weight``.
-    ``input_prefix`` is the model's store-key prefix, ``output_prefix`` the
-    product's.
-    """
-    return cfg.spark.createDataFrame(cfg.resolved_rows(), STRATEGY_SCHEMA)
-
-
 def require_valid_product(cfg: Config, product: str) -> None:
     """Raise ``ValueError`` unless ``product`` is configured and valid.
 

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendwise.operators import blend as B
-from blendwise.operators.config import (
-    Config, config_rejections, require_valid_product, resolve_strategy,
-)
+from blendwise.operators.config import Config, require_valid_product
+from blendwise.operators.config_checks import rejections, resolved_strategy
 from blendwise.sources.catalog import catalog_ids, catalog_quality, seed_catalog
 from blendwise.sources.scores import ingest_scores, score_quality
 from blendwise.sources.tables import Tables
@@ -31,14 +30,12 @@ def blend_inputs(spark: SparkSession, tables_dir: str, products: list[str] | Non
 def strategy_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid product and strategy model: weight, total weight, whether it
     counts, and the input and output key prefixes."""
-    cfg = Config.from_tables(Tables(spark, tables_dir))
-    return resolve_strategy(cfg).select(*[c for c in (
-        "product", "model_id", "weight", "total_weight", "counts", "input_prefix", "output_prefix")])
+    return resolved_strategy(Tables(spark, tables_dir))
 
 
 def config_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected product and experiment with each reason."""
-    return config_rejections(Config.from_tables(Tables(spark, tables_dir)))
+    return rejections(Tables(spark, tables_dir))
 
 
 def blended_lists(spark: SparkSession, tables_dir: str, product: str | None = None,
