@@ -38,3 +38,15 @@ def global_ordinal(df: DataFrame, order: list[str | Column], name: str = "ordina
                .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
     return (ordered.join(F.broadcast(offsets), "_part")
             .select(*cols, (F.col("_offset") + pos + 1).cast("bigint").alias(name)))
+
+
+def rank_in_group(df: DataFrame, group: list[str], order: list[str | Column], name: str = "rank") -> DataFrame:
+    """Add each row's 1-based position within its ``group``, however large the group is.
+
+    A window would rank a whole group in one task; here all rows are sorted over
+    all tasks, and the group's first ordinal is taken off.
+    """
+    ordered = global_ordinal(df, [*group, *order], "_ordinal")
+    first = ordered.groupBy(*group).agg(F.min("_ordinal").alias("_first"))
+    return (ordered.join(first, group)
+            .select(*df.columns, (F.col("_ordinal") - F.col("_first") + 1).cast("int").alias(name)))

@@ -26,6 +26,7 @@ from blendwise.operators import blend as B
 from blendwise.operators import serving as S
 from blendwise.operators import snapshots as N
 from blendwise.operators.config import Config, output_prefix_of, require_valid_product
+from blendwise.operators.ordering import rank_in_group
 from blendwise.runtime import fresh_dir
 from blendwise.sources.tables import SCHEMAS, Tables
 
@@ -185,7 +186,9 @@ def snapshot_read(spark: SparkSession, tables_dir: str, product: str = DEFAULT_P
     folders = WorkFolders.fresh(spark, "snapshot-read")
     write_daily_snapshots(spark, tables_dir, folders, run_date)
     pairs = N.read_snapshot(spark, folders.snapshots, product, run_date)
-    return B.rank_within_seed(pairs).select("product", "seed_id", "key", "candidate_id", "score", "rank")
+    # Lists are read whole, so a much-used seed's list may be too long for one task.
+    return rank_in_group(pairs.select("product", "seed_id", "key", "candidate_id", "score"),
+                         ["product", "seed_id"], B.list_order())
 
 
 def publish_snapshot(spark: SparkSession, tables_dir: str, product: str = DEFAULT_PRODUCT,

@@ -9,8 +9,9 @@ import random
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from blendwise.operators.ordering import global_ordinal
+from blendwise.operators.ordering import global_ordinal, rank_in_group
 from blendwise.sources.store import fetch_lists, lists_to_publish, publish_lists
 from row_checks import rows_of
 
@@ -80,3 +81,10 @@ def test_publish_replaces_and_empties_keys(spark, tmp_path):
     served = spark.createDataFrame([("k1", "new", 0.9)], "key string, candidate_id string, score double")
     publish_lists(lists_to_publish(touched, served, 99), factory(root))
     assert store.fetch(["k1", "k2", "k3"]) == {"k1": [(b"new", 0.9)], "k3": [(b"keep", 1.0)]}
+
+
+def test_rank_in_group_spreads_a_hot_group(spark):
+    rows = [("hot", (i * 37) % 500) for i in range(500)] + [("b", 3), ("b", 1), ("z", 9)]
+    df = spark.createDataFrame(rows, "g string, v int").repartition(8)
+    got = rows_of(rank_in_group(df, ["g"], [F.col("v").desc()]))
+    assert sorted(got) == sorted([("hot", v, 500 - v) for v in range(500)] + [("b", 3, 1), ("b", 1, 2), ("z", 9, 1)])
