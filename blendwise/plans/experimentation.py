@@ -145,11 +145,8 @@ def approx_top_clicked(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
         "source", "item_id", "clicks_approx", F.col("rank").cast("int"))
 
 
-
-
-
 def weight_fit_from_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per product and model: weights fitted to click feedback, with held-out AUC."""
+    """Per product and model: weights fitted to click feedback, with held-out AUC and whether there was a signal."""
     from blendwise.operators.blend import BlendInputs
     from blendwise.operators.learning import fit_weights
     t, cfg = _cfg(spark, tables_dir)
