@@ -11,6 +11,9 @@ With BANDS bands of one hash each, it is missed with a probability of at most
 (1 - 0.8 / 2.2) ** BANDS, about 2 in 100,000.  A window can only agree with a
 template in a band if it holds a run of the template, so bands are computed for
 such windows alone.
+
+A notice of fewer than five words has its whole word sequence as its only run,
+and windows of just as many words are compared with it.
 """
 
 from __future__ import annotations
@@ -22,23 +25,47 @@ from blendwise.llm.columns import let, text_of
 
 WORDS = 5
 BANDS = 24
+WINDOWS = "array<struct<length: int, start: int, inside: array<bigint>>>"
 
 # Common notices and opening passages of public licenses.
 NOTICES = {
+    "All rights reserved": ["All rights reserved"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
+        "Apache License 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "MIT": [
         "Released under the MIT License",
+        "under the MIT License",
+        "The MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
+        "SPDX-License-Identifier: MIT",
+    ],
+    "ISC": [
+        "under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted",
+        "SPDX-License-Identifier: ISC",
     ],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2",
+                "SPDX-License-Identifier: GPL-2.0"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3",
+                "SPDX-License-Identifier: GPL-3.0"],
+    "GPL": ["under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License",
+             "SPDX-License-Identifier: LGPL"],
+    "AGPL": ["GNU Affero General Public License", "SPDX-License-Identifier: AGPL"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+            "provided that the following conditions are met",
+            "under the BSD License"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
 }
 
 
@@ -49,12 +76,16 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def word_runs(text: str) -> Column:
-    """Hashes of all runs of five words; fewer words have none."""
+def word_hashes(text: str) -> Column:
+    """Hashes of the words in order; text without a word has none."""
     words = F.split(F.btrim(F.regexp_replace(F.lower(text_of(text)), r"[^\p{L}\p{N}]++", " ")), " ", -1)
-    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(
-        F.size(h) >= WORDS, F.transform(F.sequence(F.lit(0), F.size(h) - WORDS),
-                                        lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(WORDS))))))
+    return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
+
+
+def word_runs(hashes: Column, size: int = WORDS) -> Column:
+    """Hashes of all runs of ``size`` words; null for fewer words."""
+    return F.when(F.size(hashes) >= size, F.transform(
+        F.sequence(F.lit(0), F.size(hashes) - size), lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(size)))))
 
 
 def signature(runs: Column) -> Column:
@@ -67,17 +98,19 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document and license found: doc_id, license, containment, first_word.
 
-    ``templates`` (license, text) is a small table of notices of five words or more.
+    ``templates`` (license, text) is a small table of notices.
     ``containment`` is the best share of a template's runs found in one window,
     ``first_word`` the number of the word where that window's first run of the
-    template begins.  Null text and texts of fewer than five words have no license.
+    template begins.  Null text has no license.
     """
-    wanted = templates.select("license", F.array_distinct(word_runs("text")).alias("template")).where("template is not null")
+    wanted = templates.select("license", word_hashes("text").alias("words")).where("size(words) > 0")
+    wanted = wanted.select("license", F.least(F.size("words"), F.lit(WORDS)).alias("run_words"), F.array_distinct(
+        F.coalesce(*(word_runs(F.col("words"), n) for n in range(WORDS, 0, -1)))).alias("template"))
     wanted = wanted.withColumn("length", F.size("template"))
     # Templates are configuration: their runs become a set inside the scan.
     rows = wanted.collect()
-    known = sorted({run for r in rows for run in r["template"]})
-    lengths = sorted({len(r["template"]) for r in rows})
+    known = {n: sorted({run for r in rows if r["run_words"] == n for run in r["template"]}) for n in range(1, WORDS + 1)}
+    lengths = sorted({len(r["template"]) for r in rows if r["run_words"] == WORDS})
     bands = wanted.select("license", "template", "length", F.posexplode(signature(F.col("template"))).alias("band", "low"))
 
     def windows_of(runs: Column, hits: Column, length: int) -> Column:
@@ -88,12 +121,24 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, least: float = 0.8
             F.lit(length).alias("length"), (k * length).alias("start"),
             F.slice(runs, k * length + 1, 2 * length).alias("inside")))
 
-    def all_windows(runs: Column) -> Column:
-        hits = F.filter(F.sequence(F.lit(0), F.size(runs) - 1), lambda i: F.get(runs, i).isin(known))
+    def long_windows(runs: Column) -> Column:
+        hits = F.filter(F.sequence(F.lit(0), F.size(runs) - 1), lambda i: F.get(runs, i).isin(known[WORDS]))
         return F.when(runs.isNotNull(), let(hits, lambda found: F.flatten(
             F.array(*(windows_of(runs, found, length) for length in lengths)))))
 
-    windows = documents.select(F.col(doc_id).alias("doc_id"), F.inline(let(word_runs(text), all_windows)))
+    def short_windows(runs: Column, size: int) -> Column:
+        """The windows that equal a notice of ``size`` words."""
+        marked = F.transform(runs, lambda run, i: F.struct(
+            F.lit(1).alias("length"), i.alias("start"), F.array(run).alias("inside")))
+        return F.filter(marked, lambda w: F.get(w["inside"], 0).isin(known[size]))
+
+    def all_windows(hashes: Column) -> Column:
+        parts = [let(word_runs(hashes), long_windows)] if lengths else []
+        parts += [short_windows(word_runs(hashes, n), n) for n in range(1, WORDS) if known[n]]
+        none = F.array().cast(WINDOWS)
+        return F.flatten(F.array(none, *(F.coalesce(part, none) for part in parts)))
+
+    windows = documents.select(F.col(doc_id).alias("doc_id"), F.inline(let(word_hashes(text), all_windows)))
     found = (windows.select("*", F.posexplode(signature(F.col("inside"))).alias("band", "low"))
              .join(F.broadcast(bands), ["length", "band", "low"])
              .select("doc_id", "license", "template", "length", "start", "inside",
