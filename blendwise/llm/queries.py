@@ -12,14 +12,16 @@ from blendwise.llm import (
     jaccard_join,
     licenses,
     line_dedup,
+    merkle,
     mixing,
     packing,
     perplexity,
     pieces,
     quality,
+    search,
     sharding,
 )
-from blendwise.llm.columns import n_words, text_of
+from blendwise.llm.columns import ascii_lower, n_words, text_of
 
 
 def documents_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +107,22 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents_of(spark, tables_dir).select("doc_id", "text")
     scored = quality.with_score(docs, quality_ranking(spark, docs, tables_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def row_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its proof in the dataset's manifest, checked on rows of which a third lost their capitals."""
+    docs = documents_of(spark, tables_dir)
+
+    def leaf(text: Column) -> Column:
+        return merkle.leaf_of(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+    manifest = merkle.build_manifest(docs.select(
+        merkle.tree_key(F.col("lang")).alias("tree"), "doc_id", leaf(F.col("text")).alias("leaf"),
+        F.when(changed, leaf(ascii_lower(F.col("text")))).alias("altered")))
+    return merkle.prove(manifest, manifest.leaves.withColumn("now", F.coalesce("altered", "leaf")), "now")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each benchmark item, the 20 documents that share most with it."""
+    return search.search(documents_of(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
