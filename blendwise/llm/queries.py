@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blendwise.llm import (
     exact_dedup,
     jaccard_join,
+    languages,
     licenses,
     line_dedup,
     merkle,
@@ -126,3 +127,11 @@ def row_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each benchmark item, the 20 documents that share most with it."""
     return search.search(documents_of(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its language as told by compression; a fifth of the documents are not learned from."""
+    docs = documents_of(spark, tables_dir)
+    apart = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = languages.with_language(docs, languages.learn(docs.where(~apart)))
+    return found.select("doc_id", F.coalesce(apart, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
