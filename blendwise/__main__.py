@@ -4,6 +4,8 @@
         [--publish-time <epoch s>] [--ttl <s>] [--product <name> [--existing]] [--catalogs <dir>]
     python -m blendwise backfill --tables <dir> --work <dir> --dump 2026-11-28=<path>
         [--dump 2026-11-29=<path> ...] [--ttl <s>] [--product <name>] [--catalogs <dir>]
+    python -m blendwise correct --tables <dir> --work <dir> --product <name> [--product <name> ...]
+        [--run-date 2026-11-29] [--publish-time <epoch s>] [--ttl <s>] [--catalogs <dir>]
     python -m blendwise validate --tables <dir>
 
 ``daily`` validates the configuration, blends every valid product, writes the
@@ -13,7 +15,8 @@ finishes the same run.  ``--product`` does this for one product, and with
 ``--existing`` publishes its snapshot of that date as written.  ``--catalogs``
 reads the seed catalogs from text files (``song.txt``, ``album.txt``,
 ``singer.txt``) instead of the table.  ``backfill`` makes up for missed days, one
-run per score dump in date order.  ``validate`` prints every rejected
+run per score dump in date order.  ``correct`` publishes some products' lists of a
+date again, side by side, as if the faulty run had never touched them.  ``validate`` prints every rejected
 configuration item.
 """
 
@@ -41,14 +44,18 @@ def main(argv: list[str] | None = None) -> int:
     daily = sub.add_parser("daily", help="validate, blend, snapshot and publish")
     missed = sub.add_parser("backfill", help="catch up missed daily runs in date order")
     missed.add_argument("--dump", required=True, action="append", type=dated_path, metavar="DATE=PATH")
-    for job in (daily, missed):
+    correct = sub.add_parser("correct", help="publish products again from corrected data")
+    correct.add_argument("--product", required=True, action="append")
+    for job in (daily, missed, correct):
         job.add_argument("--tables", required=True)
         job.add_argument("--work", required=True)
         job.add_argument("--ttl", type=int, default=None)
-        job.add_argument("--product", help="this product only")
         job.add_argument("--catalogs", help="folder of text catalogs, one file per entity class")
-    daily.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
-    daily.add_argument("--publish-time", type=int, default=None)
+    for job in (daily, missed):
+        job.add_argument("--product", help="this product only")
+    for job in (daily, correct):
+        job.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
+        job.add_argument("--publish-time", type=int, default=None)
     daily.add_argument("--existing", action="store_true", help="publish the product's written snapshot")
     validate = sub.add_parser("validate", help="list rejected configuration items")
     validate.add_argument("--tables", required=True)
@@ -68,16 +75,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     ttl = args.ttl if args.ttl is not None else publishing.TTL_SECONDS
     folders = publishing.WorkFolders(args.work.rstrip("/"))
-    from blendwise.operators import snapshots
-    if not snapshots.committed_versions(spark, folders.serving):
-        snapshots.init_commits(spark, folders.serving)
     instead = {"catalog_lines": read_catalog_folder(spark, args.catalogs)} if args.catalogs else None
     if args.command == "backfill":
         publishing.backfill(spark, args.tables, folders, dict(args.dump), ttl, args.product, instead)
         print(f"published {len(dict(args.dump))} run dates under {folders.serving}")
         return 0
     publish_time = args.publish_time if args.publish_time is not None else int(time.time())
-    if args.existing:
+    if args.command == "correct":
+        publishing.correct_products(spark, args.tables, folders, args.product, args.run_date, publish_time, ttl, instead)
+    elif args.existing:
         publishing.publish_written_snapshot(spark, args.tables, folders, args.product, args.run_date, publish_time, ttl)
     elif args.product:
         publishing.refresh_product(spark, args.tables, folders, args.product, args.run_date, publish_time, ttl, instead)

@@ -34,6 +34,11 @@ def is_live(as_of: int) -> F.Column:
     return F.col("expires_at").isNull() | (F.col("expires_at") > F.lit(as_of))
 
 
+def key_expiry() -> F.Column:
+    """When a key stops serving, over its rows: the latest expiry, null (never) if any row has none."""
+    return F.when(F.count_if(F.col("expires_at").isNull()) == 0, F.max("expires_at"))
+
+
 def live_view(state: DataFrame, as_of: int) -> DataFrame:
     """What the store returns at ``as_of``: live rows, member as text."""
     return state.where(is_live(as_of)).select(

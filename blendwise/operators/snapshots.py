@@ -1,7 +1,5 @@
-"""Dated snapshots of every blended list, and versioned serving tables.
+"""Dated snapshots of every blended list.
 
-Snapshots
----------
 A snapshot holds every blended pair of a product for one run date, unfiltered
 and uncapped, under ``<root>/product=<p>/run_date=<yyyy-mm-dd>/``.  Pairs are
 stored one per row (not one array per seed), so a seed with a very long list
@@ -13,19 +11,10 @@ else.  A product that produced no pairs this run has its folder for that date
 overwritten with an empty result, so a rerun never leaves yesterday's attempt
 behind.  Which products were empty is observed during the same write
 (``DataFrame.observe``), without a second pass.
-
-Serving versions
-----------------
-A published serving table is written as a new version folder
-``<root>/version=<publish time>/`` and then recorded in ``<root>/_commits``.
-Readers take the newest recorded version, so they see either the old or the
-new table, never a half-written one.  Publishing the same version twice is a
-no-op, and an unrecorded (interrupted) version is simply rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,8 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from blendwise.operators.serving import STATE_SCHEMA
-
 PAIR_SCHEMA = T.StructType([
     T.StructField("seed_id", T.StringType()),
     T.StructField("key", T.StringType()),
@@ -47,12 +34,6 @@ SNAPSHOT_SCHEMA = T.StructType(PAIR_SCHEMA.fields + [
     T.StructField("run_date", T.DateType()),
 ])
 
-COMMITS_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("published", T.StringType()),
-])
-
 
 class SnapshotMissing(FileNotFoundError):
     """The requested product/date snapshot was never written."""
@@ -130,71 +111,6 @@ def export_json_lines(spark: SparkSession, root: str, product: str, run_date: dt
     lists.select("key", "seed_id", "items").write.mode("overwrite").json(path)
 
 
-# -- serving versions -------------------------------------------------------
-
-def init_commits(spark: SparkSession, root: str) -> None:
-    """Start an empty commit log for a new serving root."""
-    spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(f"{root}/_commits")
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions recorded in ``<root>/_commits`` (a handful of rows)."""
-    try:
-        rows = spark.read.schema(COMMITS_SCHEMA).parquet(f"{root}/_commits").select("version").collect()
-    except AnalysisException:
-        return []
-    return sorted({r["version"] for r in rows})
-
-
-def version_path(root: str, version: int) -> str:
-    return f"{root}/version={version}"
-
-
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.schema(STATE_SCHEMA).parquet(version_path(root, version))
-
-
-def current_state(spark: SparkSession, root: str, initial: DataFrame, before: int | None = None) -> DataFrame:
-    """The newest committed serving version (older than ``before`` if given),
-    or ``initial`` when none is."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return read_version(spark, root, versions[-1]) if versions else initial
-
-
-def compact(spark: SparkSession, root: str, initial: DataFrame, as_of: int, version: int) -> DataFrame:
-    """Commit a version of the serving table without the rows expired at ``as_of``."""
-    from blendwise.operators.serving import is_live
-    return commit_version(current_state(spark, root, initial, before=version).where(is_live(as_of)),
-                          root, version)
-
-
-def publish(spark: SparkSession, root: str, initial: DataFrame, what: str,
-            merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Commit ``merge`` of the newest serving version as the next one; return it as stored.
-
-    Versions are numbered in commit order, whatever the publish times.  ``what``
-    names the publish (products, run date and time): only a repeat of the same one
-    is skipped, and then the newest version is returned.
-    """
-    versions = committed_versions(spark, root)
-    log = spark.read.schema(COMMITS_SCHEMA).parquet(f"{root}/_commits") if versions else None
-    if log is not None and not log.where(F.col("published") == what).isEmpty():
-        return read_version(spark, root, versions[-1])
-    return commit_version(merge(current_state(spark, root, initial)), root, max(versions, default=0) + 1, what)
-
-
-def commit_version(state: DataFrame, root: str, version: int, published: str | None = None) -> DataFrame:
-    """Write ``state`` as ``version`` unless it is already committed; return it as stored."""
-    spark = state.sparkSession
-    if version not in committed_versions(spark, root):
-        obs = Observation("serving_rows")
-        (state.select(*STATE_SCHEMA.fieldNames()).observe(obs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(version_path(root, version)))
-        spark.createDataFrame([(version, int(obs.get["rows"]), published)], COMMITS_SCHEMA) \
-            .write.mode("append").parquet(f"{root}/_commits")
-    return read_version(spark, root, version)
-
-
 def list_churn(before: DataFrame, after: DataFrame, k: int = 200) -> DataFrame:
     """How each seed's served list changed between two snapshots.
 

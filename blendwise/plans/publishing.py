@@ -4,9 +4,10 @@
 blend every valid product in one plan, write each product's dated snapshot,
 publish the served lists into a new version of the serving table and return
 what the store serves at the publish time.  Every step can be rerun: the
-snapshot overwrites its (product, date) folders, and a serving version that
-was already committed is not written again, so a run stopped anywhere and
-started again with the same arguments ends in the same state as one clean run.
+snapshot overwrites its (product, date) folders, and a publish that already took
+effect is not repeated, so a run stopped anywhere and started again with the same
+arguments ends in the same state as one clean run.  A run repeated with other
+data, such as a corrected dump, replaces what the first attempt published.
 
 The work folder (snapshots and serving versions) is an argument; the
 ``(spark, tables_dir)`` query functions use a fresh folder under the shared
@@ -17,16 +18,19 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendwise.functions.keys import member_text
 from blendwise.operators import blend as B
 from blendwise.operators import serving as S
 from blendwise.operators import snapshots as N
 from blendwise.operators.config import Config, output_prefix_of, require_valid_product
 from blendwise.operators.ordering import rank_in_group
+from blendwise.operators.serving_table import ServingTable
 from blendwise.runtime import fresh_dir
 from blendwise.sources.tables import SCHEMAS, Tables
 
@@ -54,12 +58,14 @@ class WorkFolders:
     def serving(self) -> str:
         return f"{self.root}/serving"
 
+    @property
+    def rejected(self) -> str:
+        return f"{self.root}/rejected"
+
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> "WorkFolders":
-        """New folders for one run, with an empty serving commit log."""
-        folders = cls(fresh_dir(spark, name))
-        N.init_commits(spark, folders.serving)
-        return folders
+        """New folders for one run."""
+        return cls(fresh_dir(spark, name))
 
 
 def blended_pairs(inputs: B.BlendInputs) -> DataFrame:
@@ -79,13 +85,21 @@ def write_daily_snapshots(spark: SparkSession, tables_dir: str, folders: WorkFol
                           run_date: dt.date = RUN_DATE, products: list[str] | None = None,
                           cfg: Config | None = None, instead: dict[str, DataFrame] | None = None) -> list[str]:
     """Validate, blend and snapshot every valid product (or ``products``);
-    return the products written."""
+    return the products written.
+
+    Rejected products are logged and listed with their reasons in the run date's
+    folder under ``folders.rejected``.
+    """
     t = Tables(spark, tables_dir, instead)
     cfg = cfg or Config.from_tables(t)
     for p in products or []:
         require_valid_product(cfg, p)
-    for item, reasons in cfg.product_reasons().items():
+    rejected = {item: sorted(reasons) for item, reasons in cfg.product_reasons().items()}
+    for item, reasons in rejected.items():
         log.warning("product %s rejected: %s", item, ", ".join(reasons))
+    if products is None:
+        (spark.createDataFrame(sorted(rejected.items()), "product string, reasons array<string>").coalesce(1)
+         .write.mode("overwrite").json(f"{folders.rejected}/run_date={run_date.isoformat()}"))
     valid = [p["product"] for p in cfg.valid_product_rows()]
     chosen = [p for p in valid if products is None or p in products]
     inputs = B.BlendInputs.build(cfg, t.catalog_lines, t.score_entries, chosen)
@@ -107,25 +121,47 @@ def publish_pairs(state: DataFrame, pairs: DataFrame, publish_time: int = PUBLIS
     return S.replace_keys(state, touched, new_rows)
 
 
+def publish_lists_of(table: ServingTable, pairs: DataFrame, products: list[str], run_date: dt.date,
+                     publish_time: int = PUBLISH_TIME, ttl: int = TTL_SECONDS, k: int | None = B.DEFAULT_MAX_PER_SEED) -> None:
+    """Publish the served lists of blended ``pairs`` (stored, as they are read more than once) into ``table``.
+
+    A publish is told from another by its pairs, time and settings: a repeat changes
+    nothing, while other lists for the same date take the place of the earlier ones.
+    """
+    row = F.xxhash64("key", "candidate_id", "score")
+    content = pairs.agg(F.count(F.lit(1)), F.bit_xor(row), F.bit_xor(F.xxhash64(row))).first()
+    table.publish(run_date, products, f"{publish_time} {ttl} {k} {' '.join(map(str, content))}", pairs,
+                  S.served_rows(served_from_pairs(pairs, k), publish_time, ttl))
+
+
+def publish_snapshots(spark: SparkSession, folders: WorkFolders, products: list[str], run_date: dt.date,
+                      initial_state: DataFrame, publish_time: int = PUBLISH_TIME, ttl: int = TTL_SECONDS,
+                      k: int | None = B.DEFAULT_MAX_PER_SEED) -> ServingTable:
+    """Publish the written snapshots of ``products`` and ``run_date`` into the stored serving table.
+
+    The table starts as ``initial_state`` if it has no version yet.
+    """
+    table = ServingTable(spark, folders.serving, initial_state)
+    publish_lists_of(table, N.read_snapshots(spark, folders.snapshots, products, run_date), products, run_date,
+                     publish_time, ttl, k)
+    return table
+
+
 def run_daily(spark: SparkSession, tables_dir: str, folders: WorkFolders,
               run_date: dt.date = RUN_DATE, publish_time: int = PUBLISH_TIME,
               ttl: int = TTL_SECONDS, k: int = B.DEFAULT_MAX_PER_SEED,
               initial_state: DataFrame | None = None, instead: dict[str, DataFrame] | None = None) -> DataFrame:
     """Validate, blend, snapshot and publish; return the committed serving table.
 
-    The serving table starts from the newest committed version (or
-    ``initial_state``, by default the tables' ``serving_state``).  If the same
-    products, run date and time are already published, the run only refreshes the
-    snapshots and returns the newest table.  ``instead`` names tables read from
-    elsewhere, such as catalogs kept as text files or the dump of another day.
+    The serving table starts as ``initial_state`` (by default the tables'
+    ``serving_state``) if nothing was published yet.  ``instead`` names tables read
+    from elsewhere, such as catalogs kept as text files or the dump of another day.
     """
     t = Tables(spark, tables_dir, instead)
     cfg = Config.from_tables(t)
     products = write_daily_snapshots(spark, tables_dir, folders, run_date, cfg=cfg, instead=instead)
-    pairs = N.read_snapshots(spark, folders.snapshots, products, run_date)
-    return N.publish(spark, folders.serving, initial_state if initial_state is not None else t.serving_state,
-                     f"{','.join(sorted(products))} of {run_date} at {publish_time}",
-                     lambda base: publish_pairs(base, pairs, publish_time, ttl, k))
+    return publish_snapshots(spark, folders, products, run_date, initial_state if initial_state is not None else t.serving_state,
+                             publish_time, ttl, k).read()
 
 
 def refresh_product(spark: SparkSession, tables_dir: str, folders: WorkFolders, product: str,
@@ -137,7 +173,23 @@ def refresh_product(spark: SparkSession, tables_dir: str, folders: WorkFolders,
     write_daily_snapshots(spark, tables_dir, folders, run_date, products=[product], instead=instead)
     publish_written_snapshot(spark, tables_dir, folders, product, run_date, publish_time, ttl)
     pairs = N.read_snapshot(spark, folders.snapshots, product, run_date)
-    return served_from_pairs(pairs).select("product", "seed_id", "candidate_id", "score", "rank", "key")
+    return served_from_pairs(pairs).select(*B.SERVED_COLUMNS)
+
+
+def correct_products(spark: SparkSession, tables_dir: str, folders: WorkFolders, products: list[str],
+                     run_date: dt.date = RUN_DATE, publish_time: int = PUBLISH_TIME, ttl: int = TTL_SECONDS,
+                     instead: dict[str, DataFrame] | None = None) -> None:
+    """Publish some products' lists of a run date again, from data that has been corrected since.
+
+    The products go side by side, each with its own snapshot and publish.  The outcome
+    is as if the faulty run had never touched them: keys that only it replaced get back
+    what they had.  Fails if any of them fails; the others still take effect.
+    """
+    with ThreadPoolExecutor(max_workers=len(products)) as pool:
+        jobs = [pool.submit(refresh_product, spark, tables_dir, folders, product, run_date, publish_time, ttl, instead)
+                for product in products]
+    for job in jobs:
+        job.result()
 
 
 def midnight(day: dt.date) -> int:
@@ -151,7 +203,8 @@ def backfill(spark: SparkSession, tables_dir: str, folders: WorkFolders, dumps:
 
     ``dumps`` maps run dates to Parquet paths.  A run publishes as of its date's
     midnight into what the run before left, so lists that only an earlier run
-    touches keep that run's expiry.  Runs already published change nothing.
+    touches keep that run's expiry.  Runs already published change nothing, unless
+    their dump has been corrected since.
     """
     for run_date, path in sorted(dumps.items()):
         day = {**(instead or {}), "score_entries": spark.read.schema(SCHEMAS["score_entries"]).parquet(path)}
@@ -171,6 +224,19 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_
     return S.live_view(state, publish_time)
 
 
+def product_refresh(spark: SparkSession, tables_dir: str, product: str = DEFAULT_PRODUCT) -> DataFrame:
+    """One product's served lists after its job: snapshot written, lists published."""
+    return refresh_product(spark, tables_dir, WorkFolders.fresh(spark, "product-refresh"), product)
+
+
+def all_products_blend(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE,
+                       k: int = B.DEFAULT_MAX_PER_SEED) -> DataFrame:
+    """Every valid product's served lists, from the snapshots that the run wrote; rejected products are listed."""
+    folders = WorkFolders.fresh(spark, "all-products")
+    products = write_daily_snapshots(spark, tables_dir, folders, run_date)
+    return served_from_pairs(N.read_snapshots(spark, folders.snapshots, products, run_date), k).select(*B.SERVED_COLUMNS)
+
+
 def snapshot_write(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Every valid product's snapshot for ``run_date``, read back as one row
     per (product, seed) with the ordered list of (candidate, score)."""
@@ -205,11 +271,9 @@ def publish_written_snapshot(spark: SparkSession, tables_dir: str, folders: Work
                              ttl: int = TTL_SECONDS) -> DataFrame:
     """Publish the snapshot of ``product`` and ``run_date`` found in ``folders``
     (failing if it does not exist) and return the live contents at the publish time."""
-    pairs = N.read_snapshot(spark, folders.snapshots, product, run_date)
-    state = N.publish(spark, folders.serving, Tables(spark, tables_dir).serving_state,
-                      f"{product} of {run_date} at {publish_time}",
-                      lambda base: publish_pairs(base, pairs, publish_time, ttl))
-    return S.live_view(state, publish_time)
+    N.read_snapshot(spark, folders.snapshots, product, run_date)
+    table = publish_snapshots(spark, folders, [product], run_date, Tables(spark, tables_dir).serving_state, publish_time, ttl)
+    return S.live_view(table.read(), publish_time)
 
 
 def _blend_all(spark: SparkSession, tables_dir: str) -> tuple[Config, B.BlendInputs]:
@@ -222,11 +286,7 @@ def serving_replace(spark: SparkSession, tables_dir: str, publish_time: int = PU
                     ttl: int = TTL_SECONDS) -> DataFrame:
     """The merged serving table (all rows, expired ones included) after
     replacing every touched key, written as a new version and read back."""
-    _, inputs = _blend_all(spark, tables_dir)
-    folders = WorkFolders.fresh(spark, "serving-replace")
-    merged = publish_pairs(Tables(spark, tables_dir).serving_state, stored_pairs(inputs),
-                           publish_time, ttl)
-    state = N.commit_version(merged, folders.serving, publish_time)
+    state = run_daily(spark, tables_dir, WorkFolders.fresh(spark, "serving-replace"), RUN_DATE, publish_time, ttl)
     return state.select("key", F.col("member").cast("string").alias("member"), "score", "expires_at")
 
 
@@ -268,8 +328,7 @@ def serving_inventory(spark: SparkSession, tables_dir: str, as_of: int = PUBLISH
     cfg = Config.from_tables(t)
     prefixes = [(p["product"], output_prefix_of(p["key_template"])) for p in cfg.products]
     per_key = (t.serving_state.groupBy("key")
-               .agg(F.count(F.lit(1)).alias("members"), F.max("expires_at").alias("expires_at"),
-                    F.count("expires_at").alias("with_expiry")))
+               .agg(F.count(F.lit(1)).alias("members"), S.key_expiry().alias("expires_at")))
     per_key = S.with_product_of_key(per_key, prefixes)
     exp = F.col("expires_at")
     return per_key.groupBy("product").agg(
@@ -277,7 +336,7 @@ def serving_inventory(spark: SparkSession, tables_dir: str, as_of: int = PUBLISH
         F.sum("members").alias("members"),
         F.count_if(exp > F.lit(as_of)).alias("live_keys"),
         F.count_if(exp <= F.lit(as_of)).alias("expired_keys"),
-        F.count_if(F.col("with_expiry") == 0).alias("no_expiry_keys"),
+        F.count_if(exp.isNull()).alias("no_expiry_keys"),
         F.max("members").cast("bigint").alias("max_members"))
 
 
@@ -287,7 +346,7 @@ def stale_serving_keys(spark: SparkSession, tables_dir: str, as_of: int = PUBLIS
     cfg, inputs = _blend_all(spark, tables_dir)
     touched = blended_pairs(inputs).select("key").distinct()
     live = (t.serving_state.where(S.is_live(as_of)).groupBy("key")
-            .agg(F.count(F.lit(1)).alias("members"), F.max("expires_at").alias("expires_at")))
+            .agg(F.count(F.lit(1)).alias("members"), S.key_expiry().alias("expires_at")))
     stale = live.join(touched, "key", "left_anti")
     valid = [(p["product"], output_prefix_of(p["key_template"])) for p in cfg.valid_product_rows()]
     classes = cfg.spark.createDataFrame(
@@ -311,7 +370,7 @@ def batch_lookup(spark: SparkSession, tables_dir: str, experiment: str = "simila
     return S.lookup_lists(keys, t.serving_state, as_of)
 
 
-# -- live key-value store -----------------------------------------------------
+# -- lists by store key -----------------------------------------------------
 
 def store_keys(inputs: B.BlendInputs) -> DataFrame:
     """The store keys a blend needs: ``input_prefix + seed`` for every counting
@@ -326,17 +385,31 @@ def store_keys(inputs: B.BlendInputs) -> DataFrame:
             .distinct())
 
 
-def fetch_model_scores(inputs: B.BlendInputs, client_factory, batch_size: int = 500) -> DataFrame:
-    """Every list a blend needs, read from a live store on the executors.
+def model_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every list that a blend needs, looked up by its store key: model_id, seed_id, candidate_id, score.
 
-    Columns: model_id, seed_id, candidate_id, score (null and NaN scores are
-    passed through; the blend drops them).
+    Null and NaN scores are passed through; the blend drops them.
     """
+    _, inputs = _blend_all(spark, tables_dir)
+    return (inputs.entries.join(store_keys(inputs), "key")
+            .select("model_id", "seed_id", member_text(F.col("member")).alias("candidate_id"), "score").distinct())
+
+
+def fetch_model_scores(inputs: B.BlendInputs, client_factory, batch_size: int = 500) -> DataFrame:
+    """The same lists read from a live key-value store on the executors."""
     from blendwise.sources.store import fetch_lists
     fetched = fetch_lists(store_keys(inputs), client_factory, batch_size)
     return fetched.select("model_id", "seed_id", F.col("member").cast("string").alias("candidate_id"), "score")
 
 
+def publish_lists(spark: SparkSession, tables_dir: str, publish_time: int = PUBLISH_TIME, ttl: int = TTL_SECONDS) -> DataFrame:
+    """Blend and publish without snapshots; the live contents afterwards."""
+    cfg, inputs = _blend_all(spark, tables_dir)
+    table = ServingTable(spark, WorkFolders.fresh(spark, "publish-lists").serving, Tables(spark, tables_dir).serving_state)
+    publish_lists_of(table, stored_pairs(inputs), [p["product"] for p in cfg.valid_product_rows()], RUN_DATE, publish_time, ttl)
+    return S.live_view(table.read(), publish_time)
+
+
 def publish_to_store(inputs: B.BlendInputs, client_factory, publish_time: int = PUBLISH_TIME,
                      ttl: int = TTL_SECONDS, k: int = B.DEFAULT_MAX_PER_SEED) -> None:
     """Publish every product's served lists into a live store: each touched
@@ -347,15 +420,14 @@ def publish_to_store(inputs: B.BlendInputs, client_factory, publish_time: int =
     publish_lists(lists_to_publish(pairs.select("key"), served, publish_time + ttl), client_factory)
 
 
-def resume_publish(state: DataFrame, pairs: DataFrame, publish_time: int = PUBLISH_TIME,
-                   ttl: int = TTL_SECONDS, k: int | None = B.DEFAULT_MAX_PER_SEED) -> DataFrame:
-    """Finish a publish of ``pairs`` that stopped part-way.
+def resume_publish(table: ServingTable, pairs: DataFrame, products: list[str], run_date: dt.date = RUN_DATE,
+                   publish_time: int = PUBLISH_TIME, ttl: int = TTL_SECONDS,
+                   k: int | None = B.DEFAULT_MAX_PER_SEED) -> None:
+    """Finish a publish of ``pairs`` that replaced only some keys of ``table``.
 
-    Only touched keys whose current rows differ from their target (members,
-    scores or expiry) are replaced; keys already replaced are left as they
-    are, so the result equals one uninterrupted publish.
+    Only keys whose rows differ from their target (members, scores or expiry) are
+    replaced, so the result equals one uninterrupted publish.
     """
-    touched = pairs.select("key")
     new_rows = S.served_rows(served_from_pairs(pairs, k), publish_time, ttl)
-    need = S.keys_needing_replace(state, touched, new_rows)
-    return S.replace_keys(state, need, new_rows.join(need, "key", "left_semi"))
+    need = S.keys_needing_replace(table.read(), pairs.select("key"), new_rows)
+    publish_lists_of(table, pairs.join(need, "key", "left_semi"), products, run_date, publish_time, ttl, k)

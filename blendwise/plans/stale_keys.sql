@@ -3,7 +3,7 @@ WITH pairs AS ({{blended_pairs}}),
 valid AS (SELECT DISTINCT s.product, s.output_prefix AS prefix, p.entity_class
           FROM ({{valid_strategy}}) s JOIN product_config p USING (product)),
 live AS (
-  SELECT key, count(*) AS members, max(expires_at) AS expires_at FROM serving_state
+  SELECT key, count(*) AS members, CASE WHEN count(*) = count(expires_at) THEN max(expires_at) END AS expires_at FROM serving_state
   WHERE expires_at IS NULL OR expires_at > 1795910400 GROUP BY key
 ), stale AS (SELECT * FROM live WHERE key NOT IN (SELECT key FROM pairs)),
 matched AS (

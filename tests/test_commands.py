@@ -5,10 +5,14 @@ from __future__ import annotations
 import pytest
 
 from blendwise.__main__ import main
-from blendwise.operators import snapshots as N
+from blendwise.operators.serving_table import ServingTable
 from blendwise.sources.tables import read_table, table_path
 
 
+def publishes(spark, work):
+    return len(ServingTable(spark, str(work / "serving")).version().publishes)
+
+
 def test_commands_publish(spark, sf0001, tmp_path, capsys):
     where = ["--tables", sf0001, "--work", str(tmp_path), "--run-date", "2026-11-29"]
     assert main(["validate", "--tables", sf0001]) == 0
@@ -16,7 +20,10 @@ def test_commands_publish(spark, sf0001, tmp_path, capsys):
     assert main(["daily", *where, "--publish-time", "5"]) == 0
     assert main(["daily", *where, "--publish-time", "6", "--product", "sim_song_a"]) == 0
     assert main(["daily", *where, "--publish-time", "7", "--product", "sim_song_a", "--existing"]) == 0
-    assert N.committed_versions(spark, str(tmp_path / "serving")) == [1, 2, 3]
+    assert publishes(spark, tmp_path) == 3
+    assert main(["correct", *where, "--publish-time", "8", "--product", "sim_song_a", "--product", "sim_song_c"]) == 0
+    assert publishes(spark, tmp_path) == 5
+    assert "sim_video" in next((tmp_path / "rejected" / "run_date=2026-11-29").glob("*.json")).read_text()
     with pytest.raises(SystemExit):
         main(["daily", *where, "--existing"])
 
@@ -28,10 +35,9 @@ def test_backfill_runs_missed_days_once(spark, sf0001, tmp_path):
     day = ["--tables", sf0001, "--work", str(tmp_path), "--catalogs", str(tmp_path)]
     first = ["--dump", f"2026-11-28={table_path(sf0001, 'score_entries_previous')}"]
     second = ["--dump", f"2026-11-29={table_path(sf0001, 'score_entries')}"]
-    serving = str(tmp_path / "serving")
     # Given in any order, runs go by date; days already published are not published again.
     assert main(["backfill", *day, *second, *first]) == 0
     assert main(["backfill", *day, *second]) == 0
-    assert N.committed_versions(spark, serving) == [1, 2]
+    assert publishes(spark, tmp_path) == 2
     assert main(["backfill", *day, *first, "--product", "sim_album"]) == 0
-    assert N.committed_versions(spark, serving) == [1, 2, 3]
+    assert publishes(spark, tmp_path) == 3

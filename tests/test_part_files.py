@@ -1,4 +1,4 @@
-"""Streams over tables stored as several unordered files, and publishes one after another."""
+"""Streams over tables stored as several unordered files."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import shutil
 import pytest
 from row_checks import rows_of
 
-from blendwise.operators import snapshots as N
 from blendwise.plans import streams
 
 
@@ -28,13 +27,3 @@ def in_parts(spark, sf0001, tmp_path_factory):
 def test_streams_lose_nothing_of_unordered_files(spark, sf0001, in_parts, query):
     rows = sorted(map(repr, rows_of(query(spark, in_parts))))
     assert rows and rows == sorted(map(repr, rows_of(query(spark, sf0001))))
-
-
-def test_every_publish_takes_effect(spark, tmp_path):
-    root = str(tmp_path)
-    row = lambda key: spark.createDataFrame([(key, bytearray(b"m"), 1.0, 9)], N.STATE_SCHEMA)
-    empty = row("x").limit(0)
-    for what, key in [("a at 5", "a"), ("b at 5", "b"), ("c at 1", "c"), ("a at 5", "again")]:
-        state = N.publish(spark, root, empty, what, lambda base, key=key: base.union(row(key)))
-    assert sorted(r["key"] for r in state.collect()) == ["a", "b", "c"]
-    assert N.committed_versions(spark, root) == [1, 2, 3]

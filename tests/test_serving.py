@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import functions as F
 
 from blendwise.operators import serving as S
 from blendwise.operators import snapshots as N
+from blendwise.operators.serving_table import ServingTable
 from blendwise.plans import publishing as P
 from row_checks import rows_of
 
@@ -41,17 +41,24 @@ def test_live_view_boundary_and_no_expiry(spark):
     assert sorted(r[0] for r in rows_of(S.live_view(state, 100))) == ["b", "c"]
 
 
-def test_resume_equals_uninterrupted_publish(spark):
+def test_resume_equals_uninterrupted_publish(spark, tmp_path):
     state = state_df(spark, [("rec_s1", "old", 0.5, 20), ("rec_s2", "old", 0.5, 20), ("rec_s3", "old", 0.5, 20)])
     pairs = pairs_df(spark, [("p", "s1", "rec_s1", "x", 1.0), ("p", "s2", "rec_s2", "y", 2.0),
                              ("p", "s2", "rec_s2", "z", -1.0)])
     full = P.publish_pairs(state, pairs, 10, 30)
     partial = P.publish_pairs(state, pairs.where(F.col("seed_id") == "s1"), 10, 30)
-    resumed = P.resume_publish(partial, pairs, 10, 30)
-    assert sorted(rows_of(resumed)) == sorted(rows_of(full))
     need = S.keys_needing_replace(partial, pairs.select("key"),
                                   S.served_rows(P.served_from_pairs(pairs), 10, 30))
     assert [r[0] for r in rows_of(need)] == ["rec_s2"]
+    table = ServingTable(spark, str(tmp_path), partial)
+    P.resume_publish(table, pairs, ["p"], publish_time=10, ttl=30)
+    assert sorted(rows_of(table.read())) == sorted(rows_of(full))
+
+
+def test_a_key_never_expires_if_one_of_its_rows_does_not(spark, tmp_path):
+    state = state_df(spark, [("rs_1", "a", 1.0, 5), ("rs_1", "b", 1.0, None), ("rs_2", "a", 1.0, 5), ("rs_2", "b", 1.0, 7)])
+    found = state.groupBy("key").agg(S.key_expiry().alias("expires_at"))
+    assert sorted(rows_of(found)) == [("rs_1", None), ("rs_2", 7)]
 
 
 def test_lookup_lists_orders_ascending_and_fills_missing(spark):
@@ -86,19 +93,6 @@ def test_missing_snapshot_fails(spark, tmp_path):
         N.read_snapshot(spark, str(tmp_path / "none"), "p", dt.date(2026, 1, 1))
 
 
-def test_committed_version_is_not_rewritten(spark, tmp_path):
-    root = str(tmp_path / f"serving-{uuid.uuid4().hex}")
-    N.init_commits(spark, root)
-    v1 = state_df(spark, [("a", "m", 1.0, None)])
-    assert rows_of(N.commit_version(v1, root, 5).select("key")) == [("a",)]
-    v1_again = state_df(spark, [("b", "m", 1.0, None)])
-    assert rows_of(N.commit_version(v1_again, root, 5).select("key")) == [("a",)]
-    assert N.committed_versions(spark, root) == [5]
-    base = state_df(spark, [("base", "m", 1.0, None)])
-    assert rows_of(N.current_state(spark, root, base, before=5).select("key")) == [("base",)]
-    assert rows_of(N.current_state(spark, root, base).select("key")) == [("a",)]
-
-
 def test_catalog_text_round_trip(spark, tmp_path):
     from blendwise.sources.catalog import catalog_ids, catalog_quality, read_catalog_text
     path = tmp_path / "song.txt"
@@ -109,15 +103,6 @@ def test_catalog_text_round_trip(spark, tmp_path):
     assert rows_of(catalog_quality(lines)) == [("song", 9, 7, 1, 1, 1, 1)]
 
 
-def test_compact_drops_expired_rows_into_a_new_version(spark, tmp_path):
-    root = str(tmp_path / f"serving-{uuid.uuid4().hex}")
-    N.init_commits(spark, root)
-    base = state_df(spark, [("a", "m", 1.0, 5), ("b", "m", 1.0, None), ("c", "m", 1.0, 50)])
-    out = N.compact(spark, root, base, as_of=10, version=11)
-    assert sorted(r[0] for r in rows_of(out)) == ["b", "c"]
-    assert N.committed_versions(spark, root) == [11]
-
-
 def test_snapshot_json_lines_export(spark, tmp_path):
     root, out = str(tmp_path / "snap"), str(tmp_path / "json")
     day = dt.date(2026, 11, 29)
@@ -133,6 +118,6 @@ def test_refresh_product_job_publishes_what_it_serves(spark, sf0001):
     folders = P.WorkFolders.fresh(spark, "refresh-product-test")
     served = P.refresh_product(spark, sf0001, folders, "sim_song_b")
     assert sorted(rows_of(served)) == sorted(rows_of(blending.blend_product(spark, sf0001, "sim_song_b")))
-    live = S.live_view(N.current_state(spark, folders.serving, served), P.PUBLISH_TIME)
+    live = S.live_view(ServingTable(spark, folders.serving).read(), P.PUBLISH_TIME)
     published = live.join(served.select("key").distinct(), "key", "left_semi")
     assert published.count() == served.count()
