@@ -31,6 +31,8 @@ Spark plans as a partial per-partition limit before the shuffle on
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -79,20 +81,30 @@ class BlendInputs:
 
 def counting_terms(inputs: BlendInputs) -> DataFrame:
     """The strategy rows that contribute scores: product, entity_class, model_id,
-    weight, total_weight, input_prefix."""
-    return inputs.strategy.where(F.col("counts")).select(
-        "product", "entity_class", "model_id", "weight", "total_weight", "input_prefix")
+    weight, total_weight, input_prefix and the model's place among its product's."""
+    seen: dict[str, int] = {}
+    rows = []
+    for r in inputs.counting:
+        rows.append((r[0], r[7], r[1], r[2], r[3], r[5], seen.setdefault(r[0], 0)))
+        seen[r[0]] += 1
+    return F.broadcast(inputs.entries.sparkSession.createDataFrame(
+        rows, "product string, entity_class string, model_id int, weight double, total_weight double, "
+              "input_prefix string, place int"))
 
 
-def weighted_entries(inputs: BlendInputs, restrict_catalog: bool = True) -> DataFrame:
+def most_models(inputs: BlendInputs) -> int:
+    """The number of models that count for the product with the most."""
+    return max(Counter(r[0] for r in inputs.counting).values(), default=0)
+
+
+def weighted_entries(inputs: BlendInputs) -> DataFrame:
     """Dump rows matched to every (product, counting model) whose prefix starts
-    their key, restricted to catalog seeds, with the weighted score.
+    their key, with the weighted score.
 
-    With ``restrict_catalog=False`` the catalog restriction is left to the
-    caller (the blend applies it after aggregating, on far fewer rows).
+    The catalog restriction comes after aggregating, on far fewer rows.
 
     Columns: product, entity_class, model_id, seed_id, candidate_id,
-    total_weight, wscore (weight x score), model_score, weight.
+    total_weight, wscore (weight x score), model_score, weight, place.
     """
     terms = counting_terms(inputs)
     lengths = sorted({len(r[5]) for r in inputs.counting}, reverse=True)
@@ -105,9 +117,7 @@ def weighted_entries(inputs: BlendInputs, restrict_catalog: bool = True) -> Data
         member_text(F.col("member")).alias("candidate_id"),
         "total_weight",
         (F.col("weight") * F.col("score")).alias("wscore"),
-        F.col("score").alias("model_score"), "weight")
-    if restrict_catalog:
-        rows = rows.join(inputs.catalog, ["entity_class", "seed_id"], "left_semi")
+        F.col("score").alias("model_score"), "weight", "place")
     if inputs.seeds is not None:
         rows = rows.join(inputs.seeds.select("product", "seed_id"), ["product", "seed_id"], "left_semi")
     return rows
@@ -132,33 +142,42 @@ def blend_by_model(inputs: BlendInputs, with_scores: bool = False) -> tuple[Data
     the models.
     """
     models = counting_model_ids(inputs)
-    rows = weighted_entries(inputs, restrict_catalog=False)
+    rows = weighted_entries(inputs)
     aggs = [F.max(F.when(F.col("model_id") == m, F.col("wscore"))).alias(per_model_column(m))
             for m in models]
     if with_scores:
         aggs += [F.max(F.when(F.col("model_id") == m, F.col("model_score"))).alias(f"s{m}")
                  for m in models]
+    return restricted_pairs(rows, aggs, inputs), models
+
+
+def restricted_pairs(rows: DataFrame, aggs: list[F.Column], inputs: BlendInputs) -> DataFrame:
+    """Weighted entries aggregated to pairs, those of catalog seeds only."""
     grouped = rows.groupBy("product", "seed_id", "candidate_id").agg(
         F.max("total_weight").alias("total_weight"), *aggs)
     classes = F.broadcast(inputs.entries.sparkSession.createDataFrame(
         sorted({(r[0], r[7]) for r in inputs.terms}), "product string, entity_class string"))
-    restricted = (grouped.join(classes, "product")
-                  .join(inputs.catalog, ["entity_class", "seed_id"], "left_semi")
-                  .drop("entity_class"))
-    return restricted, models
+    return (grouped.join(classes, "product")
+            .join(inputs.catalog, ["entity_class", "seed_id"], "left_semi")
+            .drop("entity_class"))
 
 
 def blend(inputs: BlendInputs) -> DataFrame:
     """Every blended pair, before the positive filter and the cap.
 
-    Columns: product, seed_id, candidate_id, score.
+    Columns: product, seed_id, candidate_id, score.  The aggregation has one column
+    per place in a strategy, so its width follows the largest strategy, however many
+    models there are.
     """
-    grouped, models = blend_by_model(inputs)
-    return grouped.select("product", "seed_id", "candidate_id", blended_score(models).alias("score"))
+    places = range(most_models(inputs))
+    pairs = restricted_pairs(
+        weighted_entries(inputs),
+        [F.max(F.when(F.col("place") == i, F.col("wscore"))).alias(per_model_column(i)) for i in places], inputs)
+    return pairs.select("product", "seed_id", "candidate_id", blended_score(places).alias("score"))
 
 
-def blended_score(models: list[int]) -> F.Column:
-    """Sum of the per-model weighted scores (in model order) over the total weight."""
+def blended_score(models: Iterable[int]) -> F.Column:
+    """Sum of the weighted scores in their columns (in model order) over the total weight."""
     total = F.lit(0.0)
     for m in models:
         total = total + F.coalesce(F.col(per_model_column(m)), F.lit(0.0))

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from blendwise.operators import blend
 from blendwise.plans import blending, experimentation, publishing
+from blendwise.sources.catalog import seed_catalog
 
 BATCH_QUERIES = [
     blending.blend_product, blending.blend_all_products, blending.seed_top_k, blending.blend_explain,
@@ -50,3 +52,14 @@ def test_one_products_scan_skips_other_models(spark, sf0001):
     text = plan_of(blending.blend_product(spark, sf0001))
     pushed = text[text.index("score_entries"):].split("PushedFilters: [")[1].split("]")[0]
     assert "StringStartsWith(key," in pushed
+
+
+def test_many_models_are_summed_in_generated_code(spark):
+    """150 models in 50 strategies of three: the aggregation stays as wide as one strategy."""
+    terms = [(f"p{i // 3}", i, 1.0, 3.0, True, f"m{i}_", f"out{i // 3}_", "song") for i in range(150)]
+    entries = spark.createDataFrame([(f"m{i}_1", bytearray(b"c"), float(i)) for i in range(150)], "key string, member binary, score double")
+    lines = spark.createDataFrame([("song", "1")], "entity_class string, line string")
+    blended = blend.blend(blend.BlendInputs(terms, seed_catalog(lines), entries))
+    assert {r["product"]: r["score"] for r in blended.collect()} == {f"p{i}": 3.0 * i + 1 for i in range(50)}
+    sums = [line for line in plan_of(blended).split("Initial Plan")[0].splitlines() if "HashAggregate(keys=[product" in line]
+    assert len(sums) == 2 and all("*(" in line.split("HashAggregate")[0] for line in sums)
