@@ -20,3 +20,8 @@ def utc_day(ts: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds of a timestamp, rounded down."""
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("bigint")
+
+
+def hour_of(ts: Column) -> Column:
+    """The full UTC hour that ``ts`` lies in."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / 3_600_000_000) * 3600)

@@ -9,18 +9,15 @@ fresh folder under the session's shared work folder.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blendwise.operators.config import Config
+from blendwise.operators.serving_table import ServingTable
 from blendwise.runtime import fresh_dir
 from blendwise.sources.tables import Tables
 from blendwise.streaming import feedback as SF
 from blendwise.streaming import requests as SR
 
-log = logging.getLogger(__name__)
-
 
 def table_path(tables_dir: str, table: str) -> str:
     """A stored table as a stream source: the braces make it a pattern, which may be one file or a folder."""
@@ -28,11 +25,13 @@ def table_path(tables_dir: str, table: str) -> str:
 
 
 def feedback_stream_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly views, clicks and users per source from the feedback stream."""
+    """Hourly views, clicks and users per source from the feedback stream.
+
+    The sink also counts the events that came too late (``read_late_events``).
+    """
     work = fresh_dir(spark, "feedback-rates-stream")
-    late = SF.run_hourly_rates(spark, table_path(tables_dir, "feedback_log"), f"{work}/sink",
-                               f"{work}/checkpoint", files_per_batch=None)
-    log.info("feedback stream: %d late events left out", late)
+    SF.run_hourly_rates(spark, table_path(tables_dir, "feedback_log"), f"{work}/sink",
+                        f"{work}/checkpoint", files_per_batch=None)
     return SF.read_hourly_rates(spark, f"{work}/sink")
 
 
@@ -50,5 +49,6 @@ def request_stream_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
     cfg = Config.from_tables(t)
     work = fresh_dir(spark, "request-stream")
     SR.run_request_serving(spark, table_path(tables_dir, "rec_requests"), f"{work}/sink",
-                           f"{work}/checkpoint", t.serving_state, cfg, files_per_batch=None)
+                           f"{work}/checkpoint", ServingTable(spark, f"{work}/serving", t.serving_state), cfg,
+                           files_per_batch=None)
     return SR.read_answers(spark, f"{work}/sink")

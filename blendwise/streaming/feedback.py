@@ -9,21 +9,21 @@ an event arrive within 72 hours of the first copy, so deduplication state is
 kept for 72 hours of arrival time and then dropped.  The file sink's own commit
 log makes the append exactly-once across restarts.
 
-``hourly_rates_stream`` counts views, clicks and users per source tag in
-one-hour windows of event time, leaving out events that arrived more than an
-hour late.  Window counts are emitted in update mode and upserted by
-micro-batch: every batch writes the windows it changed into its own folder
-(overwritten if the batch is replayed), and the latest batch's row of a window
-is its current value.  State for a window is dropped once the event-time
-watermark passes it.
+``hourly_counts`` keeps, per user, source tag and hour of event time, the views and
+clicks of events that arrived within an hour, and how many came later.  No state row
+grows with the number of users, and each is dropped once its hour of arrival has
+passed.  Every micro-batch writes the rows it changed into its own folder
+(overwritten if the batch is replayed); the latest batch's row is the current one.
+Readers add the users up to hourly figures.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendwise.functions.events import normalized_event_type
+from blendwise.functions.time import hour_of
 from blendwise.operators.feedback import CLICK, FEEDBACK_COLUMNS, LATE_SECONDS, VIEW, delay_micros
 from blendwise.sources.tables import FEEDBACK_LOG
 
@@ -64,16 +64,21 @@ def run_clean_feedback(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Streaming window counts of on-time events, deduplicated by event id."""
-    on_time = events.where(delay_micros() <= F.lit(LATE_SECONDS * 1_000_000))
-    dedup = (on_time.withWatermark("event_ts", WINDOW)
-             .dropDuplicatesWithinWatermark(["event_id"])
-             .withColumn("event_type", normalized_event_type(F.col("event_type"))))
-    return (dedup.groupBy("source", F.window("event_ts", WINDOW).alias("w"))
-            .agg(F.count_if(F.col("event_type") == VIEW).alias("views"),
-                 F.count_if(F.col("event_type") == CLICK).alias("clicks"),
-                 F.size(F.collect_set("user_id")).cast("bigint").alias("users"))
-            .select("source", F.col("w.start").alias("window_start"), "views", "clicks", "users"))
+    """Streaming counts per source, event hour and user, each event once.
+
+    The hour of arrival is part of the key, since the watermark follows arrivals.
+    """
+    late = delay_micros() > F.lit(LATE_SECONDS * 1_000_000)
+    once = (events.withWatermark("received_ts", REPEAT_HORIZON)
+            .dropDuplicatesWithinWatermark(["event_id"])
+            .withColumn("event_type", normalized_event_type(F.col("event_type"))))
+    return (once.groupBy(F.window("received_ts", WINDOW).alias("arrival"), "source",
+                         hour_of(F.col("event_ts")).alias("window_start"), "user_id")
+            .agg(F.count_if(~late & (F.col("event_type") == VIEW)).alias("views"),
+                 F.count_if(~late & (F.col("event_type") == CLICK)).alias("clicks"),
+                 F.count_if(~late).alias("kept"), F.count_if(late).alias("late"))
+            .select(F.col("arrival.start").alias("arrival"), "source", "window_start", "user_id",
+                    "views", "clicks", "kept", "late"))
 
 
 def _upsert_batch(sink: str):
@@ -84,27 +89,29 @@ def _upsert_batch(sink: str):
 
 def run_hourly_rates(spark: SparkSession, source: str, sink: str, checkpoint: str,
                      glob: str | None = None,
-                     files_per_batch: int | None = 1) -> int:
-    """Process every available feedback file into the hourly window sink,
-    then stop.  Returns the number of late events left out in this run."""
-    events = feedback_stream(spark, source, glob, files_per_batch).observe(
-        "late_events", F.count_if(delay_micros() > F.lit(LATE_SECONDS * 1_000_000)).alias("late"))
-    query = (hourly_counts(events).writeStream.outputMode("update")
+                     files_per_batch: int | None = 1) -> None:
+    """Process every available feedback file into the hourly sink, then stop."""
+    query = (hourly_counts(feedback_stream(spark, source, glob, files_per_batch)).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(_upsert_batch(sink)).trigger(availableNow=True).start())
     query.awaitTermination()
-    late = 0
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("late_events") if progress.observedMetrics else None
-        if metrics is not None:
-            late += int(metrics["late"] or 0)
-    return late
+
+
+def current_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Each key's row from the latest micro-batch that changed it."""
+    key = ["arrival", "source", "window_start", "user_id"]
+    newest = F.max_by(F.struct("views", "clicks", "kept", "late"), "batch_id")
+    return spark.read.parquet(sink).groupBy(*key).agg(newest.alias("now")).select(*key, "now.*")
 
 
 def read_hourly_rates(spark: SparkSession, sink: str) -> DataFrame:
-    """Current value of every window in the upsert sink: its row from the
-    latest micro-batch that changed it."""
-    rows = spark.read.parquet(sink)
-    w = Window.partitionBy("source", "window_start").orderBy(F.col("batch_id").desc())
-    return (rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-            .select("source", "window_start", "views", "clicks", "users"))
+    """Views, clicks and users per source and hour, of events that came in time."""
+    per_user = (current_counts(spark, sink).where("kept > 0").groupBy("source", "window_start", "user_id")
+                .agg(F.sum("views").alias("views"), F.sum("clicks").alias("clicks")))
+    return per_user.groupBy("source", "window_start").agg(
+        F.sum("views").alias("views"), F.sum("clicks").alias("clicks"), F.count("user_id").alias("users"))
+
+
+def read_late_events(spark: SparkSession, sink: str) -> DataFrame:
+    """How many events per source were left out because they came too late."""
+    return current_counts(spark, sink).groupBy("source").agg(F.sum("late").alias("late")).where("late > 0")

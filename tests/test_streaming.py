@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-
 from blendwise.operators import feedback as FB
+from blendwise.operators.serving_table import ServingTable
 from blendwise.sources.tables import FEEDBACK_LOG
 from blendwise.streaming import feedback as SF
 from row_checks import rows_of
@@ -47,11 +47,13 @@ def test_clean_stream_survives_restart(spark, tmp_path):
 def test_hourly_rates_match_batch_rule(spark, tmp_path):
     src, sink, ckpt = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
     write_batches(spark, src, [EVENTS[:5], EVENTS[5:]])
-    late = SF.run_hourly_rates(spark, src + "/*", sink, ckpt)
+    SF.run_hourly_rates(spark, src + "/*", sink, ckpt)
     got = sorted(rows_of(SF.read_hourly_rates(spark, sink)), key=str)
     h0, h1, h2 = T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2)
     assert got == sorted([(41, h0, 4, 1, 3), (None, h0, 1, 0, 1), (42, h1, 0, 1, 1), (41, h2, 0, 0, 1)], key=str)
-    assert late == 1
+    assert rows_of(SF.read_late_events(spark, sink)) == [(41, 1)]
+    # State is kept per user: no row holds a list of them.
+    assert {(r[1], r[3]) for r in rows_of(SF.current_counts(spark, sink))} >= {(41, 10), (41, 11), (41, None)}
 
 
 def test_request_stream_answers_each_request_once_across_restarts(spark, sf0001, tmp_path):
@@ -62,15 +64,16 @@ def test_request_stream_answers_each_request_once_across_restarts(spark, sf0001,
 
     t = Tables(spark, sf0001)
     cfg = Config.from_tables(t)
+    table = ServingTable(spark, str(tmp_path / "serving"), t.serving_state)
     reqs = t.rec_requests.orderBy("requested_at").collect()
     half = len(reqs) // 2
     src, sink, ckpt = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
     schema = t.rec_requests.schema
     spark.createDataFrame(reqs[:half], schema).coalesce(1).write.parquet(f"{src}/part0")
-    SR.run_request_serving(spark, src + "/*", sink, ckpt, t.serving_state, cfg)
+    SR.run_request_serving(spark, src + "/*", sink, ckpt, table, cfg)
     # The second file repeats a few requests of the first one.
     spark.createDataFrame(reqs[half:] + reqs[half - 5:half], schema).coalesce(1).write.parquet(f"{src}/part1")
-    SR.run_request_serving(spark, src + "/*", sink, ckpt, t.serving_state, cfg)
-    SR.run_request_serving(spark, src + "/*", sink, ckpt, t.serving_state, cfg)
+    SR.run_request_serving(spark, src + "/*", sink, ckpt, table, cfg)
+    SR.run_request_serving(spark, src + "/*", sink, ckpt, table, cfg)
     got = sorted(rows_of(SR.read_answers(spark, sink)))
     assert got == sorted(rows_of(experimentation.arm_serving(spark, sf0001)))
