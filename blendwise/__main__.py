@@ -6,6 +6,7 @@
         [--dump 2026-11-29=<path> ...] [--ttl <s>] [--product <name>] [--catalogs <dir>]
     python -m blendwise correct --tables <dir> --work <dir> --product <name> [--product <name> ...]
         [--run-date 2026-11-29] [--publish-time <epoch s>] [--ttl <s>] [--catalogs <dir>]
+    python -m blendwise ingest --tables <dir> --scores <dir>
     python -m blendwise validate --tables <dir>
 
 ``daily`` validates the configuration, blends every valid product, writes the
@@ -16,7 +17,9 @@ finishes the same run.  ``--product`` does this for one product, and with
 reads the seed catalogs from text files (``song.txt``, ``album.txt``,
 ``singer.txt``) instead of the table.  ``backfill`` makes up for missed days, one
 run per score dump in date order.  ``correct`` publishes some products' lists of a
-date again, side by side, as if the faulty run had never touched them.  ``validate`` prints every rejected
+date again, side by side, as if the faulty run had never touched them.  ``ingest``
+stores the score dump by model; ``daily`` and ``correct`` with ``--scores`` then read
+only the folders that their products need.  ``validate`` prints every rejected
 configuration item.
 """
 
@@ -56,6 +59,10 @@ def main(argv: list[str] | None = None) -> int:
     for job in (daily, correct):
         job.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
         job.add_argument("--publish-time", type=int, default=None)
+        job.add_argument("--scores", help="folder of an ingested score dump")
+    ingest = sub.add_parser("ingest", help="store the score dump by model")
+    ingest.add_argument("--tables", required=True)
+    ingest.add_argument("--scores", required=True)
     daily.add_argument("--existing", action="store_true", help="publish the product's written snapshot")
     validate = sub.add_parser("validate", help="list rejected configuration items")
     validate.add_argument("--tables", required=True)
@@ -65,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     from blendwise.operators.config_checks import rejections
-    from blendwise.plans import publishing
+    from blendwise.plans import blending, publishing
     from blendwise.sources.catalog import read_catalog_folder
     from blendwise.sources.tables import Tables
 
@@ -73,9 +80,14 @@ def main(argv: list[str] | None = None) -> int:
         for row in rejections(Tables(spark, args.tables)).collect():
             print(f"{row['item_type']}\t{row['item_id']}\t{row['reason']}")
         return 0
+    if args.command == "ingest":
+        blending.write_ingested(Tables(spark, args.tables), args.scores)
+        return 0
     ttl = args.ttl if args.ttl is not None else publishing.TTL_SECONDS
     folders = publishing.WorkFolders(args.work.rstrip("/"))
-    instead = {"catalog_lines": read_catalog_folder(spark, args.catalogs)} if args.catalogs else None
+    instead = {"catalog_lines": read_catalog_folder(spark, args.catalogs)} if args.catalogs else {}
+    if getattr(args, "scores", None):
+        instead["score_entries"] = blending.read_ingested(spark, args.scores)
     if args.command == "backfill":
         publishing.backfill(spark, args.tables, folders, dict(args.dump), ttl, args.product, instead)
         print(f"published {len(dict(args.dump))} run dates under {folders.serving}")

@@ -58,7 +58,7 @@ class BlendInputs:
 
     terms: list[tuple]       # STRATEGY_SCHEMA rows
     catalog: DataFrame       # entity_class, seed_id (distinct, non-empty)
-    entries: DataFrame       # key, member, score
+    entries: DataFrame       # key, member, score; or typed: model_id, seed_id, candidate_id, score
     seeds: DataFrame | None = None   # optional (product, seed_id) to restrict to
 
     @classmethod
@@ -107,14 +107,20 @@ def weighted_entries(inputs: BlendInputs) -> DataFrame:
     total_weight, wscore (weight x score), model_score, weight, place.
     """
     terms = counting_terms(inputs)
-    lengths = sorted({len(r[5]) for r in inputs.counting}, reverse=True)
-    # The scan skips what no counting model of these products wrote.
-    needed = starts_with_any(F.col("key"), sorted({r[5] for r in inputs.counting}))
-    entries = inputs.entries.where(needed & usable_score()).select("key", "member", "score")
-    matched = match_prefixes(entries, terms, prefix_col="input_prefix", lengths=lengths)
+    if "model_id" in inputs.entries.columns:
+        # Stored by model: only these models' folders are read.
+        typed = inputs.entries.where(F.col("model_id").isin(counting_model_ids(inputs)))
+        matched, candidate = typed.join(terms, "model_id"), F.col("candidate_id")
+    else:
+        lengths = sorted({len(r[5]) for r in inputs.counting}, reverse=True)
+        # The scan skips what no counting model of these products wrote.
+        needed = starts_with_any(F.col("key"), sorted({r[5] for r in inputs.counting}))
+        entries = inputs.entries.where(needed & usable_score()).select("key", "member", "score")
+        matched = match_prefixes(entries, terms, prefix_col="input_prefix", lengths=lengths)
+        candidate = member_text(F.col("member"))
     rows = matched.select(
         "product", "entity_class", "model_id", "seed_id",
-        member_text(F.col("member")).alias("candidate_id"),
+        candidate.alias("candidate_id"),
         "total_weight",
         (F.col("weight") * F.col("score")).alias("wscore"),
         F.col("score").alias("model_score"), "weight", "place")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from blendwise.operators import blend as B
 from blendwise.operators.config import Config, require_valid_product
 from blendwise.operators.config_checks import rejections, resolved_strategy
+from blendwise.runtime import fresh_dir
 from blendwise.sources.catalog import catalog_ids, catalog_quality, seed_catalog
-from blendwise.sources.scores import ingest_scores, score_quality
+from blendwise.sources.scores import INGESTED, USABLE, ingest_scores, score_quality
 from blendwise.sources.tables import Tables
 
 DEFAULT_PRODUCT = "sim_song_a"
@@ -99,8 +100,16 @@ def blend_explain(spark: SparkSession, tables_dir: str, product: str = DEFAULT_P
 
 
 def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct non-empty catalog ids per class, exactly as stored."""
-    return catalog_ids(Tables(spark, tables_dir).catalog_lines)
+    """Distinct non-empty catalog ids per class, exactly as stored.
+
+    They are written to a new folder, with the counts of repeated, empty and padded
+    lines per class beside them, and returned as written.
+    """
+    out, lines = fresh_dir(spark, "catalog"), Tables(spark, tables_dir).catalog_lines
+    ids = catalog_ids(lines)
+    ids.write.parquet(f"{out}/ids")
+    catalog_quality(lines).coalesce(1).write.json(f"{out}/quality")
+    return spark.read.schema(ids.schema).parquet(f"{out}/ids")
 
 
 def catalog_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,20 +120,23 @@ def catalog_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_dump_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed model scores from the raw dump, written with the quarantined rows
     beside them; returns the typed table as written."""
-    from blendwise.runtime import fresh_dir
     out = fresh_dir(spark, "score-ingest")
     write_ingested(Tables(spark, tables_dir), out)
-    schema = "seed_id string, candidate_id string, score double, model_id int"
-    return spark.read.schema(schema).parquet(f"{out}/scores").select(
-        "model_id", "seed_id", "candidate_id", "score")
+    return read_ingested(spark, out)
 
 
 def write_ingested(tables: Tables, out: str) -> None:
-    """Write ``<out>/scores`` (typed, partitioned by model) and
-    ``<out>/quarantine`` (raw rows with a reason)."""
-    scores, quarantine = ingest_scores(tables.score_entries, tables.model_registry)
-    scores.hint("rebalance", "model_id").write.mode("overwrite").partitionBy("model_id").parquet(f"{out}/scores")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    """Write the dump to ``out`` in one pass: typed rows in a folder per model, and the
+    raw rows that cannot be used in a folder per reason."""
+    (ingest_scores(tables.score_entries, tables.model_registry).hint("rebalance", "reason", "model_id")
+     .write.mode("overwrite").partitionBy("reason", "model_id").parquet(out))
+
+
+def read_ingested(spark: SparkSession, out: str) -> DataFrame:
+    """The typed scores that :func:`write_ingested` wrote.  A blend takes them in place of
+    ``score_entries`` and then reads its models' folders only."""
+    return (spark.read.schema(INGESTED).parquet(out).where(F.col("reason") == USABLE)
+            .select("model_id", "seed_id", "candidate_id", "score"))
 
 
 def score_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

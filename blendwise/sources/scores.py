@@ -26,6 +26,9 @@ UNKNOWN_PREFIX = "unknown_prefix"
 NULL_SCORE = "null_score"
 NAN_SCORE = "nan_score"
 BAD_MEMBER = "bad_member"
+USABLE = "usable"
+INGESTED = ("seed_id string, candidate_id string, score double, key string, member binary, "
+            "reason string, model_id int")
 
 
 def usable_score() -> F.Column:
@@ -98,25 +101,25 @@ def attribute_entries(entries: DataFrame, models: DataFrame) -> DataFrame:
             .withColumn("entity_class", cols["entity_class"]))
 
 
-def ingest_scores(entries: DataFrame, models: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a dump into typed model scores and quarantined rows.
+def ingest_scores(entries: DataFrame, models: DataFrame) -> DataFrame:
+    """A dump's distinct rows (``INGESTED``), typed where they can be used.
 
-    Returns ``(scores, quarantine)``.  ``scores`` has one row per
-    (model_id, seed_id, candidate_id) with its score; repeated dump rows count
-    once.  ``quarantine`` keeps the raw row with a ``reason``: unknown_prefix,
+    Usable rows have ``reason`` ``usable``, a model, seed, candidate and score.  The
+    others keep the raw key, member and score, and the reason says why: unknown_prefix,
     null_score, nan_score or bad_member (member bytes that are not UTF-8).
     """
     attributed = attribute_entries(entries, models)
     reason = (F.when(F.col("model_id").isNull(), F.lit(UNKNOWN_PREFIX))
               .when(F.col("score").isNull(), F.lit(NULL_SCORE))
               .when(F.isnan("score"), F.lit(NAN_SCORE))
-              .when(~F.is_valid_utf8(F.col("member")), F.lit(BAD_MEMBER)))
-    checked = attributed.withColumn("reason", reason)
-    scores = (checked.where(F.col("reason").isNull())
-              .select("model_id", "seed_id", member_text(F.col("member")).alias("candidate_id"), "score")
-              .distinct())
-    quarantine = checked.where(F.col("reason").isNotNull()).select("key", "member", "score", "reason")
-    return scores, quarantine
+              .when(~F.is_valid_utf8(F.col("member")), F.lit(BAD_MEMBER)).otherwise(F.lit(USABLE)))
+    usable = F.col("reason") == USABLE
+    return (attributed.withColumn("reason", reason)
+            .select(F.when(usable, F.col("seed_id")).alias("seed_id"),
+                    F.when(usable, member_text(F.col("member"))).alias("candidate_id"), "score",
+                    F.when(~usable, F.col("key")).alias("key"), F.when(~usable, F.col("member")).alias("member"),
+                    "reason", "model_id")
+            .distinct())
 
 
 def score_quality(entries: DataFrame, models: DataFrame, catalog: DataFrame) -> DataFrame:

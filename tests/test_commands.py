@@ -21,7 +21,9 @@ def test_commands_publish(spark, sf0001, tmp_path, capsys):
     assert main(["daily", *where, "--publish-time", "6", "--product", "sim_song_a"]) == 0
     assert main(["daily", *where, "--publish-time", "7", "--product", "sim_song_a", "--existing"]) == 0
     assert publishes(spark, tmp_path) == 3
-    assert main(["correct", *where, "--publish-time", "8", "--product", "sim_song_a", "--product", "sim_song_c"]) == 0
+    scores = ["--scores", str(tmp_path / "scores")]
+    assert main(["ingest", "--tables", sf0001, *scores]) == 0
+    assert main(["correct", *where, *scores, "--publish-time", "8", "--product", "sim_song_a", "--product", "sim_song_c"]) == 0
     assert publishes(spark, tmp_path) == 5
     assert "sim_video" in next((tmp_path / "rejected" / "run_date=2026-11-29").glob("*.json")).read_text()
     with pytest.raises(SystemExit):

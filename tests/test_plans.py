@@ -3,11 +3,15 @@ Python in the batch data plans, and filters pushed into the scans."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from row_checks import assert_same_rows, rows_of
 
 from blendwise.operators import blend
 from blendwise.plans import blending, experimentation, publishing
 from blendwise.sources.catalog import seed_catalog
+from blendwise.sources.tables import Tables
 
 BATCH_QUERIES = [
     blending.blend_product, blending.blend_all_products, blending.seed_top_k, blending.blend_explain,
@@ -63,3 +67,15 @@ def test_many_models_are_summed_in_generated_code(spark):
     assert {r["product"]: r["score"] for r in blended.collect()} == {f"p{i}": 3.0 * i + 1 for i in range(50)}
     sums = [line for line in plan_of(blended).split("Initial Plan")[0].splitlines() if "HashAggregate(keys=[product" in line]
     assert len(sums) == 2 and all("*(" in line.split("HashAggregate")[0] for line in sums)
+
+
+def test_blend_of_a_typed_dump_reads_its_models_folders(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    blending.write_ingested(tables, str(tmp_path))
+    inputs = blending.blend_inputs(spark, sf0001, ["sim_song_a"])
+    typed = blend.blend_products(replace(inputs, entries=blending.read_ingested(spark, str(tmp_path))))
+    assert_same_rows(rows_of(typed), rows_of(blend.blend_products(inputs)), key_len=3)
+    models = blend.counting_model_ids(inputs)
+    scan = next(line for line in plan_of(typed).splitlines() if "PartitionFilters" in line and str(tmp_path)[:20] in line)
+    filters = scan.split("PartitionFilters: [")[1]
+    assert "reason" in filters and all(str(m) in filters for m in models)
