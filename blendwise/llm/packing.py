@@ -12,6 +12,7 @@ needed and memory does not grow with the corpus.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pattern remembers every character of a run of white space, so long runs are encoded without it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 # Tokens packed together.
 GROUP_TOKENS = 4_000_000
 
@@ -82,6 +85,23 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Encoder:
+    """Token ids of texts; runs of white space may be of any length."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.words, self.whole = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                                  for name, pattern in (("words", PATTERN), ("whole", r"[\s\S]+")))
+
+    def ids(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The pattern leaves a run's last character to the word that follows.
+            end = run.end() - (run.end() < len(text))
+            parts += [(self.words, text[at:run.start()]), (self.whole, text[run.start():end])]
+            at = end
+        return np.concatenate([e.encode_to_numpy(part, disallowed_special=()) for e, part in [*parts, (self.words, text[at:])]])
+
+
 def pack_documents(documents: DataFrame, ranks: dict[bytes, int], length: int = 2048,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``length`` ids, with what a training job needs to keep documents apart.
@@ -92,7 +112,8 @@ def pack_documents(documents: DataFrame, ranks: dict[bytes, int], length: int =
     * ``doc_ids``: the document of each segment
 
     Each document ends with the id after the vocabulary, so that null and empty
-    text are one id; the same id fills up the end of a row.
+    text are one id; the same id fills up the end of a row.  Repeated rows are
+    packed as often as they stand in the table.
     """
     end = max(ranks.values()) + 1
     kind = np.dtype("<u2" if end < 1 << 16 else "<u4")
@@ -115,12 +136,12 @@ def pack_documents(documents: DataFrame, ranks: dict[bytes, int], length: int =
             ["ids", "cu_seqlens", "positions", "doc_ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encoder = Encoder(shared.value)
         group, tokens, of = [], 0, pa.null()
         for batch in batches:
             of = batch.column("doc_id").type
             for doc, body in zip(batch.column("doc_id"), batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(body.as_py() or "", disallowed_special=()), end).astype(kind)
+                ids = np.append(encoder.ids(body.as_py() or ""), end).astype(kind)
                 group.append((doc.as_py(), ids))
                 tokens += len(ids)
                 if tokens >= GROUP_TOKENS:

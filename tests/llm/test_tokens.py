@@ -76,3 +76,21 @@ def test_packed_rows_hold_every_document(docs, monkeypatch):
         assert ids.pop() == len(ranks) and library.decode(ids) == (r["text"] or "")
     assert not found
     assert packing.pack_documents(docs.limit(0), ranks).collect() == []
+
+
+def test_white_space_of_any_length_is_packed(spark):
+    ranks = packing.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoder = packing.Encoder(ranks)
+    library = tiktoken.Encoding("test", pat_str=packing.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for run in (" " * 20_000, "\n" * 20_001, "\u3000\t " * 9_000):
+        for text in (run, f"one{run}", f"{run}two", f"one {run}two{run}!{run}", f"a{run}\n b"):
+            assert encoder.ids(text).tolist() == library.encode(text)
+    texts = [" " * 3_000_000, "word" + "\n" * 3_000_000 + " end"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {}
+    for r in packing.pack_documents(table, ranks).collect():
+        ids = np.frombuffer(r["ids"], "<u2")
+        for doc, at, a, b in zip(r["doc_ids"], r["positions"], r["cu_seqlens"], r["cu_seqlens"][1:]):
+            found.setdefault(doc, {})[at] = ids[a:b]
+    for doc, text in enumerate(texts):
+        assert library.decode(np.concatenate([found[doc][at] for at in sorted(found[doc])])[:-1].tolist()) == text
