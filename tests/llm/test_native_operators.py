@@ -78,6 +78,19 @@ def brute_lines(rows, least=5, chars=40):
     return out
 
 
+def test_first_lines_come_from_the_sorted_stream(spark, docs):
+    lines = spark.createDataFrame([(k % 3, k % 3, d, p) for k in range(9) for d in (None, 1, 2) for p in (5, 2, 9)],
+                                  "key long, check long, doc_id long, position int").repartition(4)
+    firsts = line_dedup.first_occurrences(lines)
+    assert sorted(map(tuple, firsts.collect()), key=str) == sorted(((k, k, d, 2) for k in range(3) for d in (None, 1, 2)), key=str)
+    plan = firsts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    assert plan.count("Sort [key") == 1
+    # Columns named like the join's own do no harm.
+    clashing = docs.withColumn("_doc_id", F.lit(1)).withColumn("_text_hash", F.lit(2))
+    assert line_dedup.drop_shared_lines(clashing).count() == docs.count()
+
+
 def test_shared_lines(docs, rows, empty):
     out = line_dedup.drop_shared_lines(docs)
     assert out.columns == [*docs.columns, "lines_"]
