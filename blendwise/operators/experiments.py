@@ -9,13 +9,16 @@ store key; the liveness of each list is judged at the request's own time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blendwise.functions.hashing import arm_of, bucket, rate_total
 from blendwise.functions.keys import member_text
 from blendwise.functions.time import epoch_seconds
 from blendwise.operators.config import Config, output_prefix_of
+from blendwise.sources.shared_files import create_once, names_in, read_text
 
 # Reranker ids: 1 keeps the blended order, 2 boosts by the user's affinity.
 KEEP_ORDER = 1
@@ -164,11 +167,22 @@ def current_affinity(affinity: DataFrame) -> DataFrame:
             .select("user_id", "item_id", "_b.affinity", "_b.updated_at"))
 
 
-def upsert_affinity(current: DataFrame | None, export: DataFrame) -> DataFrame:
-    """Merge an affinity export into the current table (same rule as above)."""
-    cols = ["user_id", "item_id", "affinity", "updated_at"]
-    merged = export.select(*cols) if current is None else current.select(*cols).unionByName(export.select(*cols))
-    return current_affinity(merged)
+def upsert_affinity(spark: SparkSession, root: str, export: DataFrame) -> DataFrame:
+    """Merge an export into the affinity table under ``root`` (same rule as above) and return the table.
+
+    Each merge writes a new version beside the one it read and then claims the next
+    number.  If another merge was faster, it is taken in and the claim repeated.
+    """
+    columns = ["user_id", "item_id", "affinity", "updated_at"]
+    while True:
+        versions = names_in(spark, f"{root}/versions")
+        rows = export.select(*columns)
+        if versions:
+            rows = rows.unionByName(spark.read.parquet(read_text(spark, f"{root}/versions/{versions[-1]}")).select(*columns))
+        merged = f"{root}/data/{uuid.uuid4().hex}"
+        current_affinity(rows).write.parquet(merged)
+        if create_once(spark, f"{root}/versions/{int(versions[-1] if versions else 0) + 1:010d}", merged):
+            return spark.read.parquet(merged)
 
 
 def rerank(served: DataFrame, affinity: DataFrame) -> DataFrame:

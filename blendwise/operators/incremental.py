@@ -8,20 +8,21 @@ fingerprint differs has an added, removed or re-scored member; equal
 fingerprints for different lists would need two simultaneous 64-bit
 collisions, and a false alarm only costs a recomputation.  A changed
 key affects every (product, seed) whose counting model's prefix starts it.
-Only those seeds are blended again, from the current dump, and their lists
-replace the previous ones; all other lists are kept as they were.  The result
-equals a full blend of the current dump.
+Only those seeds are blended again, from the current dump, and only their lists
+are written; all other lists are kept as they were.  The result equals a full
+blend of the current dump.
 """
 
 from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendwise.operators import blend as B
 from blendwise.sources.scores import match_prefixes
+from blendwise.sources.shared_files import names_in
 
 
 def key_fingerprints(entries: DataFrame) -> DataFrame:
@@ -49,15 +50,32 @@ def affected_seeds(keys: DataFrame, inputs: B.BlendInputs) -> DataFrame:
         "product", "seed_id").distinct()
 
 
-def reblend(previous_lists: DataFrame, previous_entries: DataFrame, inputs: B.BlendInputs,
-            k: int = B.DEFAULT_MAX_PER_SEED) -> tuple[DataFrame, DataFrame]:
-    """Current served lists from the previous ones plus the changed seeds.
+class StoredLists:
+    """Served lists under ``root``: a first full set, and the lists of changed seeds since.
 
-    ``inputs`` reads the current dump.  Returns ``(lists, recomputed)``:
-    the full current lists and just the recomputed seeds' lists (what a job
-    writes back).
+    An update writes the seeds it blended again and their lists, nothing else; readers
+    put the newest lists of every seed together.
     """
-    affected = affected_seeds(changed_keys(previous_entries, inputs.entries), inputs)
-    recomputed = B.blend_products(dataclasses.replace(inputs, seeds=affected), k)
-    kept = previous_lists.join(affected, ["product", "seed_id"], "left_anti")
-    return kept.unionByName(recomputed.select(*previous_lists.columns)), recomputed
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def start(self, lists: DataFrame) -> None:
+        lists.write.parquet(f"{self.root}/first")
+
+    def read(self) -> DataFrame:
+        lists = self.spark.read.parquet(f"{self.root}/first")
+        for name in names_in(self.spark, f"{self.root}/updates"):
+            update = f"{self.root}/updates/{name}"
+            seeds = self.spark.read.parquet(f"{update}/seeds")
+            lists = (lists.join(seeds, ["product", "seed_id"], "left_anti")
+                     .unionByName(self.spark.read.parquet(f"{update}/lists")))
+        return lists
+
+    def update(self, name: str, previous_entries: DataFrame, inputs: B.BlendInputs, k: int = B.DEFAULT_MAX_PER_SEED) -> None:
+        """Blend again what changed since the previous dump.  Updates apply in the order of
+        their names, such as run dates; one of the same name is replaced."""
+        folder = f"{self.root}/updates/{name}"
+        affected_seeds(changed_keys(previous_entries, inputs.entries), inputs).write.mode("overwrite").parquet(f"{folder}/seeds")
+        seeds = self.spark.read.parquet(f"{folder}/seeds")
+        B.blend_products(dataclasses.replace(inputs, seeds=seeds), k).write.mode("overwrite").parquet(f"{folder}/lists")

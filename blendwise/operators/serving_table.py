@@ -84,8 +84,7 @@ class ServingTable:
             self._claim(Version(1, slices, dict.fromkeys(range(GROUPS * slices), folder)))
 
     def versions(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in names_in(self.spark, f"{self.root}/versions")
-                if name.endswith(".json") and not name.startswith(".")]
+        return [int(name.removesuffix(".json")) for name in names_in(self.spark, f"{self.root}/versions")]
 
     def version(self, number: int | None = None) -> Version:
         """The version of that number, by default the newest."""

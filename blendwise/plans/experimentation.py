@@ -84,12 +84,8 @@ def request_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def affinity_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current affinity table: latest value per user and item, written
-    as a table and read back."""
-    t = Tables(spark, tables_dir)
-    path = fresh_dir(spark, "affinity")
-    X.upsert_affinity(None, t.user_affinity).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """The affinity table after merging the export: latest value per user and item."""
+    return X.upsert_affinity(spark, fresh_dir(spark, "affinity"), Tables(spark, tables_dir).user_affinity)
 
 
 def feedback_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ the jobs standalone.  Settings that matter at scale:
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -34,4 +38,21 @@ def build_session(master: str | None = None, app_name: str = "blendwise",
         builder = builder.config(k, v)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give this package to the session's Python workers, also where it isn't installed.
+
+    The driver serves the archive to executors as long as the session lives.
+    """
+    name = "blendwise-package.zip"
+    if any(path.endswith(name) for path in spark.sparkContext.listFiles):
+        return
+    archive, package = Path(tempfile.mkdtemp(prefix="blendwise-")) / name, Path(__file__).parent
+    with zipfile.ZipFile(archive, "w") as packed:
+        for source in package.rglob("*.py"):
+            packed.write(source, source.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))

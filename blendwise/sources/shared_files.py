@@ -17,9 +17,10 @@ def _located(spark: SparkSession, path: str):
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files and folders in ``folder``, none if it does not exist."""
+    """Names of the files and folders in ``folder`` but for hidden ones; none if it does not exist."""
     system, location = _located(spark, folder)
-    return sorted(s.getPath().getName() for s in system.listStatus(location)) if system.exists(location) else []
+    names = [s.getPath().getName() for s in system.listStatus(location)] if system.exists(location) else []
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

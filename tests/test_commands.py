@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
+import pyspark
 import pytest
 
+import blendwise
 from blendwise.__main__ import main
 from blendwise.operators.serving_table import ServingTable
 from blendwise.sources.tables import read_table, table_path
@@ -43,3 +49,22 @@ def test_backfill_runs_missed_days_once(spark, sf0001, tmp_path):
     assert publishes(spark, tmp_path) == 2
     assert main(["backfill", *day, *first, "--product", "sim_album"]) == 0
     assert publishes(spark, tmp_path) == 3
+
+
+def test_python_workers_find_the_package_from_any_folder(tmp_path):
+    """A new session started elsewhere, without the package's folder on the workers' path."""
+    package = os.path.dirname(os.path.dirname(blendwise.__file__))
+    script = f"""
+import sys
+sys.path.insert(0, {package!r})
+from blendwise.session import build_session
+spark = build_session("local[1]")
+def name_of(batches):
+    from blendwise.functions import keys
+    for batch in batches:
+        yield batch.rename_columns([keys.__name__])
+print(spark.range(1).mapInArrow(name_of, "id long").count(), "row")
+"""
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"} | {"PYTHONPATH": os.path.dirname(os.path.dirname(pyspark.__file__))}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=120)
+    assert "1 row" in done.stdout, done.stderr[-2000:]

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-
-from pyspark.sql import functions as F
+from concurrent.futures import ThreadPoolExecutor
 
 from blendwise.operators import experiments as X
 from row_checks import rows_of
@@ -47,11 +46,17 @@ def test_rerank_boosts_by_latest_affinity(spark):
     assert got[(2, "a")] == (0.0, 0.5, 1) and got[(2, "b")] == (0.5, 0.4, 2)
 
 
-def test_affinity_upsert_is_idempotent(spark):
-    t1, t2 = dt.datetime(2026, 11, 1), dt.datetime(2026, 11, 2)
-    export = spark.createDataFrame([(1, "x", 0.3, t1), (1, "x", None, t2), (1, "y", 0.2, t1), (1, "y", 0.2, t1)],
-                                   "user_id bigint, item_id string, affinity double, updated_at timestamp")
-    once = X.upsert_affinity(None, export)
-    twice = X.upsert_affinity(once, export)
-    assert sorted(rows_of(once)) == sorted(rows_of(twice)) == [(1, "x", None, t2), (1, "y", 0.2, t1)]
-    assert once.where(F.col("item_id") == "x").count() == 1
+def test_affinity_exports_are_merged_once_each(spark, tmp_path):
+    t1, t2, t3 = (dt.datetime(2026, 11, day) for day in (1, 2, 3))
+
+    def upsert(*rows):
+        export = spark.createDataFrame(rows, "user_id bigint, item_id string, affinity double, updated_at timestamp")
+        return sorted(rows_of(X.upsert_affinity(spark, str(tmp_path), export)))
+    first = [(1, "x", 0.3, t1), (1, "x", None, t2), (1, "y", 0.2, t1), (1, "y", 0.2, t1)]
+    assert upsert(*first) == [(1, "x", None, t2), (1, "y", 0.2, t1)]
+    assert upsert((1, "y", 0.4, t3), (2, "x", 0.5, t1)) == [(1, "x", None, t2), (1, "y", 0.4, t3), (2, "x", 0.5, t1)]
+    # An old export merged again changes nothing; merges started together are all taken in.
+    assert upsert(*first) == [(1, "x", None, t2), (1, "y", 0.4, t3), (2, "x", 0.5, t1)]
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda user: upsert((user, "z", 0.1, t1)), (5, 6, 7)))
+    assert [r[0] for r in upsert(*first)] == [1, 1, 2, 5, 6, 7]

@@ -105,7 +105,7 @@ def test_a_file_is_created_once(spark, tmp_path, way):
         return shared_files._rename(spark, *shared_files._located(spark, path), text)
     assert create("first é") and not create("second")
     assert shared_files.read_text(spark, path) == "first é"
-    assert [n for n in shared_files.names_in(spark, str(tmp_path)) if not n.endswith(".crc")] == ["1.json"]
+    assert shared_files.names_in(spark, str(tmp_path)) == ["1.json"]
 
 
 def test_a_corrected_dump_is_published_like_a_clean_run(spark, sf0001, tmp_path):
