@@ -123,7 +123,7 @@ class Segment:
         self.keys, self.impacts = keys[by_term], impacts[by_term]
         self.lists = np.searchsorted(self.keys, np.arange(n_terms + 1) * len(ids))
         # best[k][i] is the first posting of the largest impact among the 2**k from i on.
-        self.best = [np.arange(len(keys))]
+        self.best = [np.arange(len(keys), dtype=np.int32)]
         longest, step = int(np.diff(self.lists).max(initial=0)), 1
         while 2 * step <= longest:
             last = self.best[-1]
@@ -235,7 +235,7 @@ def search_block(found: DataFrame, items: Items, k: int, segment_postings: int)
 
 def search(documents: DataFrame, items: DataFrame, k: int = 20, item_id: str = "item_id", item_text: str = "text",
            doc_id: str = "doc_id", text: str = "text", block_items: int = 5_000,
-           segment_postings: int = 1 << 20) -> DataFrame:
+           segment_postings: int = 1 << 19) -> DataFrame:
     """The ``k`` documents that score highest for each item: item_id, rank, doc_id, score.
 
     Equal scores rank by ascending ``doc_id`` (a whole number; null is smallest).
