@@ -40,7 +40,7 @@ class Dictionaries:
     share: dict[str, float]
 
 
-def learn(documents: DataFrame, lang: str = "lang", text: str = "text", excerpts: int = 1024, excerpt_chars: int = 512,
+def learn(documents: DataFrame, lang: str = "lang", text: str = "text", excerpts: int = 1000, excerpt_chars: int = 512,
           dictionary_bytes: int = 1 << 17) -> Dictionaries:
     """Dictionaries of at most ``dictionary_bytes`` for every language of ``documents``.
 
