@@ -46,17 +46,21 @@ def learn(documents: DataFrame, lang: str = "lang", text: str = "text", excerpts
 
     Each is made of up to ``excerpts`` pieces of ``excerpt_chars``, one per document,
     drawn by a hash of the text; so much comes to the driver for each language.  Rows
-    without language or text are left out; repeated texts are drawn together.
+    without language or text are left out, and copies of a text give one piece.
     """
     draw, room = draw_of(text, 0), F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1
     known = documents.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), text)
-    drawn = (known.select("lang", draw.alias("draw"), F.substring(text, (1 + draw % room).cast("int"), F.lit(excerpt_chars)).alias("piece"))
-             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "piece")))
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    # The lowest draws are wanted; those that cannot be among them stay where they are, however large a language is.
+    highest = documents.sparkSession.createDataFrame(
+        [(name, int(min(1.0, 4 * excerpts / n) * (2**63 - 1024))) for name, n in counts.items()], "lang string, highest long")
+    drawn = (known.join(F.broadcast(highest), "lang").withColumn("draw", draw).where("draw <= highest")
+             .select("lang", "draw", F.substring(text, (1 + F.col("draw") % room).cast("int"), F.lit(excerpt_chars)).alias("piece"))
+             .distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "piece")))
              .where(F.col("place") <= excerpts))
     pieces: dict[str, list[str]] = {}
     for row in drawn.orderBy("lang", "place").collect():
         pieces.setdefault(row["lang"], []).append(row["piece"].lower())
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     return Dictionaries({k: "\n".join(v).encode()[:dictionary_bytes] for k, v in pieces.items()},
                         {k: n / sum(counts.values()) for k, n in counts.items()})
 

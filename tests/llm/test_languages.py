@@ -31,6 +31,12 @@ def test_texts_of_each_language(spark, learned):
         assert r["lang_pred"] == r["doc_id"] and r["score"] > 0.6 and not r["rejected"]
 
 
+def test_copies_give_one_piece(spark):
+    rows = [("en", "copied text of one document")] * 50 + [("en", f"text {i}") for i in range(20)]
+    content = languages.learn(spark.createDataFrame(rows, "lang string, text string")).content["en"].decode()
+    assert sorted(content.split("\n")) == sorted({text for _, text in rows})
+
+
 def test_texts_without_letters_and_odd_documents(spark, learned):
     texts = [None, "", " \n", "12 + 3", "?!", "é", "x"]
     found = languages.with_language(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), learned)
