@@ -9,70 +9,64 @@ texts whose keys collide stay separate records, chained under the same key.
 
 The directory starts as one bucket and doubles while a bucket is overfull:
 each split sends a bucket's records to two buckets by one more bit of the key.
-A bucket is a contiguous range of keys, written by the task that owns it.
+A bucket is a contiguous range of keys, written by the task that owns it.  The
+directory grows with the corpus, so it is a table of its own and buckets keep
+their size.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendwise.llm.columns import SPACE, stored, text_of
 from blendwise.runtime import fresh_dir
 
-# The directory has at most 2**DIRECTORY_BITS entries.
-DIRECTORY_BITS = 14
+# The finest entries of the directory would hold 1 / 2**SPARE_BITS of a bucket each if keys were even.
+SPARE_BITS = 4
 
 
 def normalized(text: str | Column) -> Column:
     return F.regexp_replace(text_of(text), f"{SPACE}++", " ")
 
 
-def split_buckets(entries: dict[int, int], capacity: int, bits: int = DIRECTORY_BITS) -> list[int]:
-    """First directory entry of each bucket after splitting overfull buckets.
+def entry_of(key: str, bits: int) -> Column:
+    """The finest directory entry of a key: its first ``bits`` bits."""
+    return F.shiftrightunsigned(key, 64 - bits)
+
+
+def directory_of(records: DataFrame, bucket_records: int, bits: int) -> DataFrame:
+    """The bucket of each of the 2**bits finest entries that have records (key): entry, bucket.
 
-    ``entries`` has the records under each of the 2**bits finest entries.  A
-    bucket of one entry is not split further; its records stay chained in it.
+    A bucket is named by its first entry.  It is the largest range of keys, of
+    those that doubling gives, with up to ``bucket_records`` records.  A bucket of
+    one entry is not split further; its records stay chained in it.
     """
-    starts, todo = [], [(0, bits, sorted(entries.items()))]
-    while todo:
-        first, depth, inside = todo.pop()
-        if depth == 0 or sum(n for _, n in inside) <= capacity:
-            starts.append(first)
-            continue
-        middle = first + (1 << (depth - 1))
-        todo.append((middle, depth - 1, [x for x in inside if x[0] >= middle]))
-        todo.append((first, depth - 1, [x for x in inside if x[0] < middle]))
-    return starts
+    entries = records.groupBy(entry_of("key", bits).alias("entry")).agg(F.count(F.lit(1)).alias("n"))
+    width = F.pow(F.lit(2.0), F.lit(bits) - F.col("depth")).cast("bigint")
+    ranges = (entries.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(bits))))
+              .withColumn("bucket", F.col("entry") - F.col("entry") % width))
+    fitting = (ranges.groupBy("depth", "bucket").agg(F.sum("n").alias("inside"))
+               .where((F.col("inside") <= bucket_records) | (F.col("depth") == bits)).drop("inside"))
+    return ranges.join(fitting, ["depth", "bucket"]).groupBy("entry").agg(F.min_by("bucket", "depth").alias("bucket"))
 
 
 def write_index(documents: DataFrame, path: str, bucket_records: int = 4096,
                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Write the index of ``documents`` to the shared folder ``path`` and return its records.
 
-    A bucket holds up to ``bucket_records`` records, or more once the directory
-    would outgrow its bound.  Records: key, text_sha256, keep_id, group_size,
-    bucket.  Null text counts as empty; a null id never stays if another row has one.
+    A bucket holds up to ``bucket_records`` records, at any size of the corpus;
+    only keys that agree in all bits of the directory can make it larger.  Records: key, text_sha256, keep_id, group_size, bucket.  Null text counts as empty; a null id never stays if another row has one.
     """
     body = documents.select(F.col(doc_id).alias("doc_id"), normalized(text).alias("body"))
     records = stored(
         body.groupBy(F.xxhash64("body").alias("key"), "body")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"), "dedup-records")
-    entry = F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).cast("int")
-    counts = {r["entry"]: r["n"] for r in
-              records.groupBy(entry.alias("entry")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    capacity = max(bucket_records, 4 * sum(counts.values()) >> DIRECTORY_BITS)
-    starts = split_buckets(counts, capacity)
-    # The bucket of an entry is the last one that starts at or before it.
-    directory = (records.sparkSession.range(len(starts)).select(
-        F.col("id").cast("int").alias("bucket"),
-        F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<int>"), F.col("id").cast("int"))
-        .alias("first"),
-        F.get(F.split(F.lit(",".join(map(str, [*starts[1:], 1 << DIRECTORY_BITS]))), ",").cast("array<int>"),
-              F.col("id").cast("int")).alias("end"))
-        .select("bucket", F.explode(F.sequence("first", F.col("end") - 1)).alias("entry")))
-    (records.withColumn("entry", entry).join(F.broadcast(directory), "entry")
+    bits = SPARE_BITS + math.ceil(math.log2(max(1.0, records.count() / bucket_records)))
+    (records.withColumn("entry", entry_of("key", bits)).join(directory_of(records, bucket_records, bits), "entry")
      .drop("entry").repartition("bucket").sortWithinPartitions("bucket", "key")
      .write.parquet(path))
     return records.sparkSession.read.parquet(path)

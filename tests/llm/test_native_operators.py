@@ -58,9 +58,22 @@ def test_index_splits_overfull_buckets(docs, tmp_path):
     assert by_key == sorted(by_key)
 
 
-def test_directory_stops_at_its_bound():
-    assert exact_dedup.split_buckets({3: 100}, 10, bits=2) == [0, 2, 3]
-    assert exact_dedup.split_buckets({}, 10, bits=2) == [0]
+def test_directory_doubles_where_buckets_are_overfull(spark):
+    """Keys with the first bits 0011 (many), 0100 and 1111; none of the ranges between them has a record."""
+    keys = [(3 << 60) + i for i in range(100)] + [4 << 60, -1]
+    records = spark.createDataFrame([(k,) for k in keys], "key long")
+    found = {r["entry"]: r["bucket"] for r in exact_dedup.directory_of(records, 10, bits=4).collect()}
+    assert found == {3: 3, 4: 4, 15: 8}
+    assert {r["bucket"] for r in exact_dedup.directory_of(records, 102, bits=4).collect()} == {0}
+    assert exact_dedup.directory_of(records.limit(0), 10, bits=4).collect() == []
+
+
+def test_buckets_keep_their_size_in_a_large_index(spark, tmp_path):
+    texts = spark.range(300_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up "), "id").alias("text"))
+    index = exact_dedup.write_index(texts, str(tmp_path / "index"), bucket_records=16)
+    assert index.count() == 300_000
+    sizes = index.groupBy("bucket").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 16 and sizes.count() > 2**14
 
 
 def brute_lines(rows, least=5, chars=40):
