@@ -58,7 +58,9 @@ def write_index(documents: DataFrame, path: str, bucket_records: int = 4096,
     """Write the index of ``documents`` to the shared folder ``path`` and return its records.
 
     A bucket holds up to ``bucket_records`` records, at any size of the corpus;
-    only keys that agree in all bits of the directory can make it larger.  Records: key, text_sha256, keep_id, group_size, bucket.  Null text counts as empty; a null id never stays if another row has one.
+    only keys that agree in all bits of the directory can make it larger.
+    Records: key, text_sha256, keep_id, group_size, bucket.  Null text counts as
+    empty; a null id never stays if another row has one.
     """
     body = documents.select(F.col(doc_id).alias("doc_id"), normalized(text).alias("body"))
     records = stored(

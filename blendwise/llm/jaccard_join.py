@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendwise.llm.columns import stored
+from blendwise.llm.columns import free_name, stored
 from blendwise.llm.components import components
 from blendwise.llm.words import chunks, mix, shingle_sets, spread
 
@@ -258,3 +258,24 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
                .select("key", "n_shingles", F.coalesce("component", "first").alias("component")))
     return (signed.join(classes, ["key", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+
+
+def one_of_each_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``documents`` without their near copies: of each group the row with the smallest id stays.
+
+    Rows that repeat an id are rows of their own, and a row without an id stays
+    only if no other row of its group has one.  Texts without words all stay.
+    """
+    unclear = documents.groupBy(F.col(doc_id).alias("id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1 or id is null")
+    row, stays = free_name(documents, "row"), free_name(documents, "stays")
+    if unclear.isEmpty():
+        first = near_copies(documents, doc_id, text).where("doc_id = component_id").select(F.col("doc_id").alias(stays))
+        return documents.join(first, F.col(doc_id) == F.col(stays), "left_semi")
+    # Ids don't tell the rows apart, so they get numbers, stored to stay the same in every scan.
+    numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_copies(numbered, row, text).select(F.col("doc_id").alias("member"), "component_id")
+    ids = numbered.select(F.col(row).alias("member"), F.col(doc_id).alias("id"))
+    first = (groups.join(ids, "member").groupBy("component_id")
+             .agg(F.min_by("member", F.struct(F.col("id").isNull(), "id", "member")).alias(stays))
+             .select(stays))
+    return numbered.join(first, F.col(row) == F.col(stays), "left_semi").drop(row)

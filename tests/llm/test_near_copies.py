@@ -101,3 +101,21 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)]
     out = {r[0]: r[1] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert out == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Texts are made up: ``a`` and ``near`` are near copies, ``b`` is not."""
+    words = [f"w{i}" for i in range(60)]
+    a, near, b = " ".join(words), " ".join([*words[:-1], "other"]), " ".join(reversed(words))
+    schema = "doc_id bigint, text string, row int, stays string"
+
+    def left(rows):
+        table = spark.createDataFrame([(*r, i, "x") for i, r in enumerate(rows)], schema).repartition(3)
+        kept = jaccard_join.one_of_each_group(table)
+        assert kept.columns == table.columns
+        return sorted((r[:2] for r in kept.collect()), key=str)
+
+    assert left([(3, a), (2, near), (5, b), (6, None), (7, "")]) == [(2, near), (5, b), (6, None), (7, "")]
+    assert left([(3, a), (3, a), (None, near), (None, b), (None, b)]) == [(3, a), (None, b)]
+    assert left([(3, a), (3, b), (4, near), (1, b)]) == [(1, b), (3, a)]
+    assert left([]) == []
