@@ -29,9 +29,7 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    groups = jaccard_join.near_copies(docs)
-    first = groups.where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("stays")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(F.col("stays")), "left_semi")
+    return jaccard_join.one_of_each_group(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
