@@ -3,9 +3,11 @@ Python in the batch data plans, and filters pushed into the scans."""
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 from row_checks import assert_same_rows, rows_of
 
 from blendwise.operators import blend
@@ -69,6 +71,21 @@ def test_many_models_are_summed_in_generated_code(spark):
     assert len(sums) == 2 and all("*(" in line.split("HashAggregate")[0] for line in sums)
 
 
+def test_entries_are_dealt_by_the_size_of_the_dump_before_products_multiply_them(spark, monkeypatch):
+    monkeypatch.setattr(blend, "ENTRIES_PER_TASK", 50)
+    terms = [(f"p{i}", 1, 1.0, 1.0, True, "m_", f"out{i}_", "song") for i in range(3)]
+    entries = spark.range(1000).selectExpr("concat('m_', id % 7) key", "cast(cast(id as string) as binary) member", "1D score")
+    lines = spark.createDataFrame([("song", "1")], "entity_class string, line string")
+    inputs = blend.BlendInputs(terms, seed_catalog(lines), entries)
+    blended = blend.blend(inputs)
+    assert blended.count() == 3 * 143
+    text = plan_of(blended)
+    assert re.search(r"hashpartitioning\(seed_id#\d+, candidate_id#\d+, 20\)", text)
+    assert not re.search(r"hashpartitioning\(product#\d+, seed_id#\d+, candidate_id", text)
+    of_task = blend.weighted_entries(inputs).groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in of_task.collect()) < 3 * 50 * 2
+
+
 def test_blend_of_a_typed_dump_reads_its_models_folders(spark, sf0001, tmp_path):
     tables = Tables(spark, sf0001)
     blending.write_ingested(tables, str(tmp_path))
