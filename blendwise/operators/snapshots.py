@@ -55,8 +55,9 @@ def write_snapshots(pairs: DataFrame, root: str, run_date: dt.date, products: li
                        F.lit(run_date).alias("run_date"))
     if metrics:
         out = out.observe(obs, *metrics)
-    # Each product's rows meet in a few tasks, so a folder gets a few files however many tasks blend.
-    (out.hint("rebalance", "product").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Blended pairs come with a seed's rows side by side; sorted so, a file says each seed and key once.
+    (out.sortWithinPartitions("product", "run_date", "seed_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("product", "run_date").parquet(root))
     counts = {p: 0 for p in products}
     if metrics:
