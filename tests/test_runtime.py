@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from blendwise.functions.prefix import longest_prefix, rest_after
+from blendwise.llm.columns import stored
 from blendwise.runtime import TooLargeError, check_small, collect_small
 from row_checks import rows_of
 
@@ -37,3 +40,19 @@ def test_longest_prefix_takes_thousands_of_prefixes(spark):
     cols = longest_prefix(F.col("key"), [(f"m{i}_", {"m": i}) for i in range(3000)], {"m": "int"})
     keys = spark.createDataFrame([("m2999_7",), ("m1_",), ("n",)], "key string")
     assert [r[0] for r in keys.select(cols["m"]).collect()] == [2999, None, None]
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    setting, before = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", shuffle_files()
+    was = spark.conf.get(setting, None)
+    table = stored(spark.range(10_000).groupBy((F.col("id") % 1000).alias("n")).count(), "counts")
+    until = time.time() + 20
+    while shuffle_files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.get(setting, None) == was and table.count() == 1000
