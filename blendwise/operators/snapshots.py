@@ -55,7 +55,7 @@ def write_snapshots(pairs: DataFrame, root: str, run_date: dt.date, products: li
                        F.lit(run_date).alias("run_date"))
     if metrics:
         out = out.observe(obs, *metrics)
-    # Blended pairs come with a seed's rows side by side; sorted so, a file says each seed and key once.
+    # Blended pairs come with a seed's rows in one task; sorted so, a file says each seed and key once.
     (out.sortWithinPartitions("product", "run_date", "seed_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("product", "run_date").parquet(root))

@@ -80,8 +80,8 @@ def test_entries_are_dealt_by_the_size_of_the_dump_before_products_multiply_them
     blended = blend.blend(inputs)
     assert blended.count() == 3 * 143
     text = plan_of(blended)
-    assert re.search(r"hashpartitioning\(seed_id#\d+, candidate_id#\d+, 20\)", text)
-    assert not re.search(r"hashpartitioning\(product#\d+, seed_id#\d+, candidate_id", text)
+    assert re.search(r"hashpartitioning\(seed_id#\d+, part#\d+, 20\)", text)
+    assert not re.search(r"hashpartitioning\(product#\d+, seed_id#\d+", text)
     of_task = blend.weighted_entries(inputs).groupBy(F.spark_partition_id()).count()
     assert max(r["count"] for r in of_task.collect()) < 3 * 50 * 2
 
