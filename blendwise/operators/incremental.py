@@ -16,6 +16,7 @@ blend of the current dump.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,18 @@ from blendwise.sources.scores import match_prefixes
 from blendwise.sources.shared_files import names_in
 
 
-def key_fingerprints(entries: DataFrame) -> DataFrame:
-    """One row per key: member count and two order-independent hash sums."""
+def key_fingerprints(entries: DataFrame, columns: Sequence[str] = ("member", "score")) -> DataFrame:
+    """One row per key: member count and two order-independent hash sums of its rows' ``columns``."""
     # Sums are taken as exact decimals so they cannot overflow.
-    h1 = F.xxhash64("member", "score").cast("decimal(38,0)")
-    h2 = F.xxhash64("score", "member").cast("decimal(38,0)")
+    h1 = F.xxhash64(*columns).cast("decimal(38,0)")
+    h2 = F.xxhash64(*reversed(columns)).cast("decimal(38,0)")
     return entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
 
 
-def changed_keys(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Keys whose list of (member, score) differs between two dumps."""
-    p = key_fingerprints(previous).select("key", *[F.col(c).alias(f"p_{c}") for c in ("n", "h1", "h2")])
-    c = key_fingerprints(current).select("key", *[F.col(x).alias(f"c_{x}") for x in ("n", "h1", "h2")])
+def changed_keys(previous: DataFrame, current: DataFrame, columns: Sequence[str] = ("member", "score")) -> DataFrame:
+    """Keys whose list of (member, score), or of other ``columns``, differs between two dumps."""
+    p = key_fingerprints(previous, columns).select("key", *[F.col(c).alias(f"p_{c}") for c in ("n", "h1", "h2")])
+    c = key_fingerprints(current, columns).select("key", *[F.col(x).alias(f"c_{x}") for x in ("n", "h1", "h2")])
     same = (F.col("p_n").eqNullSafe(F.col("c_n")) & F.col("p_h1").eqNullSafe(F.col("c_h1"))
             & F.col("p_h2").eqNullSafe(F.col("c_h2")))
     return p.join(c, "key", "full_outer").where(~same).select("key")

@@ -121,3 +121,13 @@ def test_refresh_product_job_publishes_what_it_serves(spark, sf0001):
     live = S.live_view(ServingTable(spark, folders.serving).read(), P.PUBLISH_TIME)
     published = live.join(served.select("key").distinct(), "key", "left_semi")
     assert published.count() == served.count()
+
+
+def test_a_resumed_publish_compares_the_table_once(spark, tmp_path, monkeypatch):
+    state = state_df(spark, [("out_1", "a", 1.0, None)])
+    pairs = pairs_df(spark, [("p", "1", "out_1", "b", 2.0), ("p", "2", "out_2", "c", 1.0)])
+    published = []
+    monkeypatch.setattr(P, "publish_lists_of", lambda table, pairs, *rest: published.append(pairs))
+    P.resume_publish(ServingTable(spark, str(tmp_path), state), pairs, ["p"])
+    assert {r["key"] for r in published[0].collect()} == {"out_1", "out_2"}
+    assert "FullOuter" not in published[0]._jdf.queryExecution().optimizedPlan().toString()
