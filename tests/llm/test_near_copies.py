@@ -119,3 +119,19 @@ def test_one_row_of_each_group_stays(spark):
     assert left([(3, a), (3, a), (None, near), (None, b), (None, b)]) == [(3, a), (None, b)]
     assert left([(3, a), (3, b), (4, near), (1, b)]) == [(1, b), (3, a)]
     assert left([]) == []
+
+
+def test_hashes_sent_for_counting_are_gone_before_texts_are_sent(spark, monkeypatch):
+    """Counting and the joins after it are steps of their own, so the disks hold the files of one at a time."""
+    plans, real = {}, jaccard_join.stored
+
+    def watched(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return real(df, name)
+
+    monkeypatch.setattr(jaccard_join, "stored", watched)
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = spark.createDataFrame([(1, text), (2, f"{text} more")], "doc_id long, text string")
+    assert {r["component_id"] for r in jaccard_join.near_copies(rows).collect()} == {1}
+    assert "FlatMapGroupsInArrow" in plans["maybe-copies"] and "FlatMapGroupsInArrow" in plans["shared-hashes"]
+    assert "FlatMapGroupsInArrow" not in plans["shingle-sets"] + plans["near-sets"]
