@@ -27,6 +27,9 @@ PAIR_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("candidate_id", T.StringType()),
     T.StructField("score", T.DoubleType()),
+    # Where the pair stands in its list, see blend.with_place; null if not known.
+    T.StructField("place", T.IntegerType()),
+    T.StructField("part", T.IntegerType()),
 ])
 
 SNAPSHOT_SCHEMA = T.StructType(PAIR_SCHEMA.fields + [
@@ -46,12 +49,13 @@ def leaf_path(root: str, product: str, run_date: dt.date) -> str:
 def write_snapshots(pairs: DataFrame, root: str, run_date: dt.date, products: list[str]) -> dict[str, int]:
     """Write the blended pairs of ``products`` for ``run_date``; return pair counts.
 
-    ``pairs`` has product, seed_id, key, candidate_id, score.
+    ``pairs`` has product, seed_id, key, candidate_id, score, and place and part if they are known.
     """
     spark = pairs.sparkSession
     obs = Observation("snapshot_pairs")
     metrics = [F.count_if(F.col("product") == F.lit(p)).alias(f"p{i}") for i, p in enumerate(products)]
-    out = pairs.select("seed_id", "key", "candidate_id", "score", "product",
+    known = [c if c in pairs.columns else F.lit(None).cast("int").alias(c) for c in ("place", "part")]
+    out = pairs.select("seed_id", "key", "candidate_id", "score", *known, "product",
                        F.lit(run_date).alias("run_date"))
     if metrics:
         out = out.observe(obs, *metrics)
@@ -121,10 +125,10 @@ def list_churn(before: DataFrame, after: DataFrame, k: int = 200) -> DataFrame:
     and kept candidates, the mean absolute rank move of the kept ones, and the
     Jaccard index of the two candidate sets.
     """
-    from blendwise.operators.blend import rank_within_seed, served_filter
+    from blendwise.operators.blend import served_lists
 
     def served(df: DataFrame, tag: str) -> DataFrame:
-        return (rank_within_seed(df.where(served_filter()), k)
+        return (served_lists(df, k)
                 .select("product", "seed_id", "candidate_id", F.col("rank").alias(f"rank_{tag}")))
 
     both = served(before, "before").join(served(after, "after"), ["product", "seed_id", "candidate_id"],

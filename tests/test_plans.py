@@ -86,6 +86,26 @@ def test_entries_are_dealt_by_the_size_of_the_dump_before_products_multiply_them
     assert max(r["count"] for r in of_task.collect()) < 3 * 50 * 2
 
 
+def test_stored_pairs_know_their_place_and_only_large_seeds_are_ranked_again(spark, monkeypatch):
+    monkeypatch.setattr(blend, "ENTRIES_PER_TASK", 100)
+    terms = [(f"p{i}", 1, 1.0, 1.0, True, "m_", f"out{i}_", "song") for i in range(2)]
+    # Seed 0 has half of all entries, the others 8 each.
+    entries = spark.range(400).selectExpr("concat('m_', if(id % 2 = 0, 0, id % 50)) key",
+                                          "cast(cast(id as string) as binary) member", "cast(id * 7 % 31 - 5 as double) score")
+    lines = spark.range(50).selectExpr("'song' entity_class", "cast(id as string) line")
+    inputs = blend.BlendInputs(terms, seed_catalog(lines), entries)
+    pairs = publishing.stored_pairs(inputs)
+    assert {r["seed_id"] for r in pairs.where("part > 0").collect()} == {"0"}
+    columns = ["product", "seed_id", "candidate_id", "rank"]
+    ranked = blend.rank_within_seed(blend.blend(inputs).where(blend.served_filter()), 5).select(*columns)
+    assert ranked.count() == 2 * 26 * 5
+    blended = blend.blend_products(inputs, 5)
+    # Nothing but the large seeds' best pairs is sent again.
+    assert len(re.findall(r"hashpartitioning\(product#\d+, seed_id#\d+", plan_of(blended))) == 1
+    for lists in (publishing.served_from_pairs(pairs, 5), blended):
+        assert sorted(lists.select(*columns).collect()) == sorted(ranked.collect())
+
+
 def test_blend_of_a_typed_dump_reads_its_models_folders(spark, sf0001, tmp_path):
     tables = Tables(spark, sf0001)
     blending.write_ingested(tables, str(tmp_path))
