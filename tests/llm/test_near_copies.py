@@ -11,8 +11,10 @@ import pytest
 from odd_documents import SCHEMA, odd_rows
 
 from blendwise.llm import jaccard_join
+from blendwise.llm.columns import early_filter
 from blendwise.llm.components import components
 from blendwise.llm.words import shingle_sets, split_words
+from blendwise.runtime import setting
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -74,6 +76,35 @@ def test_components_match_all_pairs(spark, rows, monkeypatch):
     assert out == brute_components(rows)
 
 
+def test_sets_of_very_different_sizes_are_not_compared(spark, monkeypatch):
+    """Sets made up here: ten share their smallest hashes, two and two of a size are linked."""
+    pairs, real = [], jaccard_join.stored
+
+    def watched(df, name):
+        out = real(df, name)
+        if name == "pivot-distances":
+            pairs.extend((r["pivot"], r["doc_id"]) for r in out.collect())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "stored", watched)
+    sizes = [10, 30, 90, 270, 810]
+    rows = [(2 * i + twin, [*range(3), *range(1000 * (i + 1), 1000 * (i + 1) + n - 4), 10_000 + twin], 1.0)
+            for i, n in enumerate(sizes) for twin in (0, 1)]
+    sets = spark.createDataFrame(rows, "doc_id long, hashes array<long>, weight double")
+    assert {frozenset((r["a"], r["b"])) for r in jaccard_join.links(sets).collect()} == {frozenset((i, i + 1)) for i in range(0, 10, 2)}
+    assert {frozenset(p) for p in pairs} == {frozenset((i, i + 1)) for i in range(0, 10, 2)}
+
+
+def test_texts_without_a_partner_stay_where_they_are(spark, tmp_path):
+    spark.range(1000).selectExpr("id as doc_id", "'text' as text").write.parquet(f"{tmp_path}/texts")
+    spark.range(10).selectExpr("id as doc_id", "1 as n").write.parquet(f"{tmp_path}/few")
+    texts, few = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("texts", "few"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), early_filter(spark, 10):
+        joined = texts.join(few.where("n > 0"), "doc_id")
+        assert "might_contain" in joined._jdf.queryExecution().optimizedPlan().toString()
+        assert joined.count() == 10
+
+
 def test_nulls_repeats_and_empty_table(spark):
     text = "some words of a made-up text that is repeated"
     rows = [(1, text), (1, text), (None, text), (None, "alone here"), (7, None), (8, ""), (5, text + " again")]
